@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costtrace.functions.codes import div, nz, sum_money
-from costtrace.operators.frames import group_mode, with_group_stats
+from costtrace.operators.frames import decompose, group_mode, union_all, with_group_stats
 
 FIRST_EXCLUSION_YEAR = 2014
 
@@ -212,7 +212,6 @@ DIMENSIONS = {
 def enrolment_dimensions_long(enrolment: DataFrame) -> DataFrame:
     """All dimensions in one long table: dimension name, its row count and
     distinct-row count, as a shape check of the split."""
-    from costtrace.operators.frames import decompose
     parts = decompose(enrolment, {k: v for k, v in DIMENSIONS.items() if k != "fact"})
     frames = []
     for name, part in parts.items():
@@ -220,7 +219,6 @@ def enrolment_dimensions_long(enrolment: DataFrame) -> DataFrame:
                       .select(F.lit(name).alias("dimension"),
                               F.lit(len(DIMENSIONS[name])).alias("columns"),
                               "distinct_rows"))
-    from costtrace.operators.frames import union_all
     return union_all(frames)
 
 
