@@ -207,13 +207,15 @@ def _group_rule(df: DataFrame, keys: Sequence[str], branches: list[tuple[Column,
     """Group rule: when any row of the group meets a branch's condition, the
     whole group takes that branch's subcode (first branch wins).
 
-    Only rows meeting some condition are aggregated, so the flag table holds
-    just the groups that change; it is joined back with null names forming
-    one group.
+    The flags are a grouped aggregate (partial aggregation absorbs a hot
+    group such as rows without a payee name), filtered after aggregation
+    to the groups that change, and joined back with null names forming one
+    group.  Filtering the flags after aggregation, not the rows before it,
+    keeps the optimizer from copying the whole chain of earlier steps into
+    a pushed-down predicate.
     """
     keys = list(keys)
-    any_cond = reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c, _ in branches])
-    flags = df.where(any_cond).groupBy(*keys).agg(*[
+    flags = df.groupBy(*keys).agg(*[
         F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(f"__{name}_{i}")
         for i, (c, _) in enumerate(branches)])
     pick = None
@@ -221,6 +223,7 @@ def _group_rule(df: DataFrame, keys: Sequence[str], branches: list[tuple[Column,
         hit = F.col(f"__{name}_{i}") == 1
         pick = F.when(hit, F.lit(code)) if pick is None else pick.when(hit, F.lit(code))
     flags = flags.select(*[F.col(k).alias(f"__g_{k}") for k in keys], pick.alias(f"__{name}"))
+    flags = flags.where(F.col(f"__{name}").isNotNull())
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(flags[f"__g_{k}"]) for k in keys])
     out = df.join(flags, cond, "left")
     out = out.withColumn(SC, F.coalesce(F.col(f"__{name}"), _sc()))
