@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costtrace.functions.sqltext import digits_int, pad
-from costtrace.operators import linkage, payroll
+from costtrace.operators import identity, linkage, payroll
 from costtrace.sources import Tables
+from costtrace.sources.sinks import materialize
 
 CANONICAL_NAMES_SQL = """
 WITH c AS (
@@ -421,3 +422,11 @@ def payroll_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Pay and benefits in payroll against the ledger per district-year."""
     t = Tables(spark, root)
     return payroll.reconcile_payroll(payroll.with_segments(t.payroll), t.ledger)
+
+
+def teacher_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Teacher IDs and payroll employees tied by name matches or supplied
+    IDs, grouped into connected identities."""
+    t = Tables(spark, root)
+    edges = materialize(identity.identity_edges(matches_of(t), t.payroll), "identity-edges")
+    return identity.identity_clusters(edges)

@@ -85,3 +85,45 @@ def test_case_of_names_never_changes_canonical(spark, sf001):
     a = jobs.payroll.canonical_names(t.payroll)
     b = jobs.payroll.canonical_names(t.payroll.withColumn("name", F.lower("name")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_identity_clusters_equal_union_find(spark, sf001):
+    from costtrace.operators import identity
+    t = Tables(spark, sf001)
+    edges = identity.identity_edges(jobs.matches_of(t), t.payroll).collect()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for e in edges:
+        a, b = find(("teacher", None, str(e.teacher_id))), find(("employee", e.district_id,
+                                                                  e.employee_id))
+        if a != b:
+            parent[a] = b
+    groups = defaultdict(list)
+    for node in list(parent):
+        groups[find(node)].append(node)
+    want = set()
+    for members in groups.values():
+        cluster = min(int(n[2]) for n in members if n[0] == "teacher")
+        for n in members:
+            want.add((n[0], n[1], n[2], cluster, len(members)))
+    got = {tuple(r) for r in jobs.teacher_identity_clusters(spark, sf001).collect()}
+    assert got == want
+
+
+def test_long_chain_is_followed_to_the_end(spark):
+    from costtrace.operators import identity
+    # A made-up chain t1 - e1 - t2 - e2 - ... - t40 of alternating links.
+    rows = []
+    for i in range(1, 41):
+        rows.append((i, 1, f"e{i}"))
+        rows.append((i + 1, 1, f"e{i}"))
+    edges = spark.createDataFrame(rows, "teacher_id long, district_id long, employee_id string")
+    out = identity.identity_clusters(edges).collect()
+    assert {r.cluster for r in out} == {1}
+    assert {r.size for r in out} == {81}
