@@ -343,16 +343,24 @@ def student_stage(t: Tables, matrix: DataFrame, teacher_pay: DataFrame | None,
                   rules=None) -> StudentStage:
     """Spread every subcode of the matrix over eligible enrolments by rule
     and weight, roll up by category and total.  ``teacher_pay``:
-    enrolment_id, teacher_pay (null when stage two is not available)."""
-    rows = costs.rule_inputs(t.enrolment, t.student_services)
-    weights = costs.long_weights(rows, matrix, rules or costs.STANDARD_RULES)
+    enrolment_id, teacher_pay (null when stage two is not available).
+
+    The rule inputs, the long weights and the costs are each written once
+    to the shared working folder and read back: every later step reads
+    them several times, and recomputing them would repeat the weighting
+    joins and the rule evaluation."""
+    rows = materialize(costs.rule_inputs(t.enrolment, t.student_services), "rule-inputs")
+    weights = materialize(costs.long_weights(rows, matrix, rules or costs.STANDARD_RULES),
+                          "eligibility-weights")
     schools = t.enrolment.select("district_id", "school_year", "school_number").distinct()
-    c, pools = costs.allocate_subcodes(matrix, weights, schools)
+    c, rates = costs.allocate_subcodes(matrix, weights, schools)
+    c = materialize(c, "subcode-costs")
+    pools = costs.subcode_pools(c, rates)
     rollup = costs.rollup_costs(c, t.subcodes)
     if teacher_pay is None:
         teacher_pay = t.enrolment.select("enrolment_id", F.lit(None).cast("double")
                                          .alias("teacher_pay"))
-    totals = costs.cost_totals(rollup, t.enrolment, teacher_pay)
+    totals = costs.cost_totals(rollup, t.enrolment, teacher_pay, rows)
     return StudentStage(costs=c, pools=pools, rollup=rollup, totals=totals, weights=weights)
 
 
@@ -380,7 +388,6 @@ def run_student_stage(t: Tables, out: str) -> dict[str, str]:
     pay = costed.select("enrolment_id", F.col("a_wgtc").alias("teacher_pay"))
     st = student_stage(t, read_stage(spark, f"{out}/spending_matrix"), pay)
     c = write_table(st.costs, f"{out}/student_costs", ["district_id", "school_year"])
-    st.costs = read_stage(spark, c)
     paths = {
         "student_costs": c,
         "allocation_pools": replace_districts(st.pools, f"{out}/allocation_pools"),
