@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from costtrace.functions.codes import location_code, program_code, sum_money
 from costtrace.functions.sqltext import pad
-from costtrace.operators import expense
+from costtrace.operators import expense, suggest
 from costtrace.plans.payroll import FLAGGED_PAYROLL_SQL, flagged_of
 from costtrace.sources import Tables
 
@@ -463,3 +463,30 @@ def top_payees(spark: SparkSession, root: str) -> DataFrame:
          .groupBy("district_id", "fiscal_year", "name").agg(sum_money("total").alias("spend")))
     w = Window.partitionBy("district_id", "fiscal_year").orderBy(F.desc("spend"))
     return s.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= 10)
+
+
+SUGGESTION_KEY = ["district_id", "fiscal_year", "txn_id", "u_fund", "u_location", "u_program",
+                  "u_function", "u_object", "description"]
+
+
+def _transactions(t: Tables) -> DataFrame:
+    """Distinct transactions (repeated rows counted) with their default
+    subcode and a row key."""
+    rows = ledger_defaults(t)
+    g = rows.groupBy(*SUGGESTION_KEY, "default_subcode").agg(F.count(F.lit(1)).alias("rows"))
+    g = g.withColumn("program", F.col("u_program"))
+    return g.withColumn("row_key", F.xxhash64(*[F.col(c) for c in SUGGESTION_KEY]))
+
+
+def ledger_subcode_suggestion(spark: SparkSession, root: str) -> DataFrame:
+    """A suggested subcode for every ledger transaction the rules leave
+    without one, from a naive Bayes model of the categorised transactions."""
+    t = Tables(spark, root)
+    tx = _transactions(t)
+    labelled = tx.where(F.col("default_subcode").isNotNull()).withColumnRenamed(
+        "default_subcode", "subcode")
+    todo = tx.where(F.col("default_subcode").isNull())
+    model = suggest.train(labelled, "row_key")
+    best = suggest.predict(model, todo, "row_key")
+    return todo.join(best, "row_key").select(*SUGGESTION_KEY, "rows", "suggested_subcode",
+                                             "score", "probability")
