@@ -1,6 +1,6 @@
-"""Builders for the SQL text of the reference queries that test the jobs.
+"""Builders for the SQL statements that state what the jobs return.
 
-The reference queries are plain SQL over the input tables registered as views
+The statements are plain SQL over the input tables registered as views
 under their names; these helpers spell the same conventions as
 ``costtrace.functions.codes`` in SQL so each query reads like its contract.
 """
