@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costtrace.operators import classes, costs, expense, payroll
+from costtrace.operators import classes, costs, expense, payroll, rules
 from costtrace.plans import stages
 from costtrace.plans.classes import state_id_pay
 from costtrace.plans.expense import ledger_defaults
@@ -191,3 +191,25 @@ def district_payroll_check_upsert(spark: SparkSession, root: str,
     path = table or f"{work_dir(spark)}/district_payroll_check"
     replace_districts(totals, path)
     return read_stage(spark, path).select(*CHECK_TABLE_COLUMNS)
+
+
+def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Subcodes with money but no eligibility rule (per district) and rules
+    whose subcode has money nowhere."""
+    t = Tables(spark, root)
+    return rules.rule_coverage(standin_matrix(t), rules.rule_table(spark))
+
+
+def subcode_allocation_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Stage four's pools (school and district, per subcode) whose money was
+    not fully given to eligible enrolments, rounded half-even to whole units."""
+    pools = _student_stage(Tables(spark, root)).pools
+    return pools.where(F.bround("residual", 0) != 0)
+
+
+def category_allocation_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Max, mean and median per-student cost by year, school and reporting
+    category, students without a share counting as 0."""
+    t = Tables(spark, root)
+    st = _student_stage(t)
+    return costs.allocation_profile_by_category(st.rollup, t.enrolment, t.subcodes)
