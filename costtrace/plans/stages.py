@@ -340,7 +340,7 @@ class StudentStage:
 
 
 def student_stage(t: Tables, matrix: DataFrame, teacher_pay: DataFrame | None,
-                  rules=None) -> StudentStage:
+                  rules=None, costs_table: str | None = None) -> StudentStage:
     """Spread every subcode of the matrix over eligible enrolments by rule
     and weight, roll up by category and total.  ``teacher_pay``:
     enrolment_id, teacher_pay (null when stage two is not available).
@@ -348,13 +348,17 @@ def student_stage(t: Tables, matrix: DataFrame, teacher_pay: DataFrame | None,
     The rule inputs, the long weights and the costs are each written once
     to the shared working folder and read back: every later step reads
     them several times, and recomputing them would repeat the weighting
-    joins and the rule evaluation."""
+    joins and the rule evaluation.  With ``costs_table`` the costs are
+    written there (by district and year) as the stage's own table."""
     rows = materialize(costs.rule_inputs(t.enrolment, t.student_services), "rule-inputs")
     weights = materialize(costs.long_weights(rows, matrix, rules or costs.STANDARD_RULES),
                           "eligibility-weights")
     schools = t.enrolment.select("district_id", "school_year", "school_number").distinct()
     c, rates = costs.allocate_subcodes(matrix, weights, schools)
-    c = materialize(c, "subcode-costs")
+    if costs_table is None:
+        c = materialize(c, "subcode-costs")
+    else:
+        c = read_stage(t.spark, write_table(c, costs_table, ["district_id", "school_year"]))
     pools = costs.subcode_pools(c, rates)
     rollup = costs.rollup_costs(c, t.subcodes)
     if teacher_pay is None:
@@ -373,10 +377,9 @@ def student_export(t: Tables, st: StudentStage, teacher_pay: DataFrame) -> DataF
     long = st.costs.select("enrolment_id", "subcode", "cost").unionByName(pay)
     wide, _ = costs.wide_costs(long, t.subcodes)
     keys = t.enrolment.select("enrolment_id", "district_id", "school_year", "school_number",
-                              "student_id", "class_id", "teacher_id", "grade_level")
-    out = (keys.join(labels.demographic_labels(t.enrolment), "enrolment_id", "left")
-           .join(labels.proficiency_labels(t.enrolment), "enrolment_id", "left")
-           .join(st.totals.drop("district_id", "school_year", "school_number", "student_id",
+                              "student_id", "class_id", "teacher_id", "grade_level",
+                              *labels.demographic_columns(), *labels.proficiency_columns())
+    out = (keys.join(st.totals.drop("district_id", "school_year", "school_number", "student_id",
                                 "class_id"), "enrolment_id", "left")
            .join(wide, "enrolment_id", "left"))
     return out
@@ -386,8 +389,8 @@ def run_student_stage(t: Tables, out: str) -> dict[str, str]:
     spark = t.spark
     costed = read_stage(spark, f"{out}/costed_enrolments")
     pay = costed.select("enrolment_id", F.col("a_wgtc").alias("teacher_pay"))
-    st = student_stage(t, read_stage(spark, f"{out}/spending_matrix"), pay)
-    c = write_table(st.costs, f"{out}/student_costs", ["district_id", "school_year"])
+    c = f"{out}/student_costs"
+    st = student_stage(t, read_stage(spark, f"{out}/spending_matrix"), pay, costs_table=c)
     paths = {
         "student_costs": c,
         "allocation_pools": replace_districts(st.pools, f"{out}/allocation_pools"),
