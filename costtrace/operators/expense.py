@@ -629,3 +629,19 @@ EXPENSE_EXPORT_FIELDS = [
     "default_source", "subcode", "last_step", "expense_category", "parent_code", "parent_name",
     "reporting_category", "flag_alloc_ex",
 ]
+
+
+def chart_conflicts(local_chart: DataFrame, chart: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Programs in use whose district chart subcode disagrees with the
+    standard program subcode.  ``local_chart``: district_id, program,
+    description, in_expense, subcode."""
+    standard = (chart.where((F.col("segment") == "program") & F.col("start_year").isNull())
+                .select(program_code("code").alias("u_program"),
+                        F.col("subcode").alias("standard_subcode")))
+    used = normalise_codes(ledger).select("district_id", "u_program").distinct()
+    local = local_chart.where(F.col("in_expense") == 1).select(
+        "district_id", program_code("program").alias("u_program"),
+        F.col("subcode").alias("local_subcode"), "description")
+    out = local.join(used, ["district_id", "u_program"], "left_semi").join(standard, "u_program")
+    return out.where(F.col("standard_subcode").isNotNull()
+                     & (F.col("local_subcode") != F.col("standard_subcode")))

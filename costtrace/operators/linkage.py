@@ -152,3 +152,24 @@ def match_crosswalk(matches: DataFrame, registry: DataFrame) -> DataFrame:
     return m.groupBy("district_id", "teacher_id", "teacher_name", "employee_id",
                      "employee_name").agg(F.min("school_year").alias("first_year"),
                                           F.max("school_year").alias("last_year"))
+
+
+def override_matches(matches: DataFrame, drop: DataFrame | None = None,
+                     add: DataFrame | None = None) -> DataFrame:
+    """Analyst corrections to the name matches: ``drop`` removes wrong
+    pairs (district_id, school_year, teacher_id, employee_id), ``add`` adds
+    manual ones (same keys, optionally employee_name); added pairs carry
+    pass 0 and a null variant and distance."""
+    keys = ["district_id", "school_year", "teacher_id", "employee_id"]
+    out = matches
+    if drop is not None:
+        out = out.join(drop.select(*keys).distinct(), keys, "left_anti")
+    if add is not None:
+        manual = add.join(out.select(*keys), keys, "left_anti").select(
+            *keys, F.lit(0).alias("pass"), F.lit(None).cast("int").alias("variant"),
+            F.lit(None).cast("int").alias("distance"),
+            F.lit(None).cast("string").alias("name_text"),
+            (F.col("employee_name") if "employee_name" in add.columns
+             else F.lit(None).cast("string")).alias("employee_name"))
+        out = out.unionByName(manual)
+    return out

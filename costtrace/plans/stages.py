@@ -248,6 +248,16 @@ def class_stage(t: Tables, teacher_pay: DataFrame, flagged: DataFrame,
     return ClassStage(costed=costed, final_payroll=final, conservation=check)
 
 
+def class_review(t: Tables, costed: DataFrame) -> DataFrame:
+    """The class review extract: each costed enrolment with its course,
+    demographic labels and its class's modal grade."""
+    modal = classes.class_modal_grade(t.enrolment).select("class_id", "modal_grade")
+    detail = t.enrolment.select("enrolment_id", "core_code", "subject", "subject2",
+                                "school_course_title", "grade_level",
+                                *labels.demographic_columns())
+    return costed.join(detail, "enrolment_id", "left").join(modal, "class_id", "left")
+
+
 COSTED_COLUMNS = ["enrolment_id", "district_id", "school_year", "school_number", "student_id",
                   "class_id", "teacher_id", "nstud_class", "wgt_wd", "wgt_std_c", "wgt",
                   "wgt_attend", "included", "a_wgtc", "b_wgtc", "w_wgtc", "a_wgta",
@@ -260,10 +270,12 @@ def run_class_stage(t: Tables, out: str) -> dict[str, str]:
     spark = t.spark
     st = class_stage(t, read_stage(spark, f"{out}/teacher_pay"),
                      read_stage(spark, f"{out}/flagged_payroll"), read_stage(spark, f"{out}/links"))
+    costed = write_table(st.costed.select(*COSTED_COLUMNS), f"{out}/costed_enrolments",
+                         ["district_id", "school_year"])
     return {
-        "costed_enrolments": write_table(st.costed.select(*COSTED_COLUMNS),
-                                         f"{out}/costed_enrolments",
-                                         ["district_id", "school_year"]),
+        "costed_enrolments": costed,
+        "class_review": write_table(class_review(t, read_stage(spark, costed)),
+                                    f"{out}/class_review", ["district_id", "school_year"]),
         "final_payroll": write_table(st.final_payroll, f"{out}/final_payroll",
                                      ["district_id", "fiscal_year"]),
         "pay_conservation": replace_districts(st.conservation, f"{out}/pay_conservation"),

@@ -127,3 +127,20 @@ def test_long_chain_is_followed_to_the_end(spark):
     out = identity.identity_clusters(edges).collect()
     assert {r.cluster for r in out} == {1}
     assert {r.size for r in out} == {81}
+
+
+def test_override_matches_drops_and_adds_pairs(spark):
+    cols = ("district_id long, school_year int, teacher_id long, employee_id string, pass int, "
+            "variant int, distance int, name_text string, employee_name string")
+    # Made-up matches and corrections for the test.
+    matches = spark.createDataFrame([(1, 2020, 7, "e1", 1, 1, 0, "A, B", "A, B"),
+                                     (1, 2020, 7, "e2", 1, 1, 0, "A, B", "A, B")], cols)
+    drop = spark.createDataFrame([(1, 2020, 7, "e2")],
+                                 "district_id long, school_year int, teacher_id long, "
+                                 "employee_id string")
+    add = spark.createDataFrame([(1, 2020, 8, "e3", "C, D")],
+                                "district_id long, school_year int, teacher_id long, "
+                                "employee_id string, employee_name string")
+    got = {(r.teacher_id, r.employee_id, r["pass"])
+           for r in linkage.override_matches(matches, drop, add).collect()}
+    assert got == {(7, "e1", 1), (8, "e3", 0)}

@@ -65,3 +65,28 @@ def test_stage_run_reconciles_and_reruns_cleanly(spark, sf001):
     pay = read_stage(spark, f"{out}/pay_conservation").where("weight > 0")
     bad = pay.where(F.abs("gap") > 1e-6 * F.greatest(F.lit(1.0), F.abs("comp")))
     assert costed.count() > 0 and bad.count() == 0
+
+
+def test_course_grades_fall_back_to_gpa(spark):
+    # Made-up enrolments and grade points for the test.
+    enrol = spark.createDataFrame(
+        [(1, 2020, "s1", 5, "c1", 3.0), (2, 2020, "s2", 5, "c1", 2.5)],
+        "enrolment_id long, school_year int, ss_id string, teacher_id long, core_code string, "
+        "gpa double")
+    grades = spark.createDataFrame(
+        [(2020, "s1", 5, "c1", 1.0), (2020, "s1", 5, "c1", 2.0), (2019, "s2", 5, "c1", 4.0)],
+        "school_year int, ss_id string, teacher_id long, core_code string, gpa_points double")
+    got = {r.enrolment_id: r.gpa_points for r in costs.course_grades(enrol, grades).collect()}
+    assert got == {1: 1.5, 2: 2.5}
+
+
+def test_chart_conflicts_find_disagreeing_programs(spark, sf001):
+    t = Tables(spark, sf001)
+    # A made-up district chart: program 1205 mapped away from its standard subcode.
+    local = spark.createDataFrame([(1, "1205", "Resource room", 1, "U04"),
+                                   (1, "0050", "Regular", 1, None)],
+                                  "district_id long, program string, description string, "
+                                  "in_expense int, subcode string")
+    used = t.ledger.where("district_id = 1 AND u_program = '1205'").count() > 0
+    got = [r.u_program for r in expense.chart_conflicts(local, t.account_chart, t.ledger).collect()]
+    assert got == (["1205"] if used else [])
