@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,20 +57,9 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_subdir(spark: SparkSession, name: str) -> str:
-    """A folder under the working folder that this run creates for itself."""
-    base = work_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        return f"{base}/{name}-{os.getpid()}-{next(_counter)}"
-    base = base.removeprefix("file:")
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A path under the working folder that no other run uses.
 
-
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_counter = _count()
+    Spark creates the folder when it writes there, on whatever store the
+    working folder lies.
+    """
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
