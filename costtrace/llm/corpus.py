@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costtrace.llm.textarrays import slices
@@ -45,3 +45,8 @@ def batch(**columns) -> pa.RecordBatch:
     """A record batch from named arrays."""
     return pa.record_batch([v if isinstance(v, pa.Array) else pa.array(v) for v in columns.values()],
                            names=list(columns))
+
+
+def row_key(identity: str = "doc_id", text: str = "text") -> Column:
+    """A 64-bit key that tells rows apart by id and text; rows alike in both are copies."""
+    return F.xxhash64(F.col(identity), F.col(text))
