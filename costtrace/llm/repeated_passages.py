@@ -145,11 +145,11 @@ def repeated_windows(texts: DataFrame, least: int = 200) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, least: int = 200) -> DataFrame:
-    """(row, n_bytes, spans, kept): every document without its repeated passages.
+    """(row, n_bytes, spans, kept, remainder): every document without its repeated passages.
 
     `docs` has doc_id and text; `row` holds all its columns.  spans are the maximal removed
-    stretches [start, end) of the UTF-8 text, `kept` the remaining bytes.  All occurrences
-    go, the first included; repeated rows are occurrences of each other.  A null text counts
+    stretches [start, end) of the UTF-8 text, `kept` the remaining bytes, and `remainder` these as
+    text, without characters of which only some bytes remain.  All occurrences go, the first included; repeated rows are occurrences of each other.  A null text counts
     as empty, and texts shorter than `least` bytes stay whole.
     """
     keyed = docs.select(row_key().alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
@@ -175,11 +175,12 @@ def without_repeats(docs: DataFrame, least: int = 200) -> DataFrame:
             kept.append(b"".join(data[low + a: low + b] for a, b in stays))
         return batch(row=rows.column("row"), n_bytes=np.diff(bounds),
                      spans=pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                     kept=pa.array(kept, pa.binary()))
+                     kept=pa.array(kept, pa.binary()),
+                     remainder=pa.array([k.decode(errors="ignore") for k in kept], pa.string()))
 
     joined = keyed.join(runs, "key", "left").select("row", F.col("row.text").alias("text"), "runs")
     return map_texts(joined, remove, f"row {keyed.schema['row'].dataType.simpleString()}, n_bytes long, "
-                                     "spans array<struct<start: long, end: long>>, kept binary")
+                                     "spans array<struct<start: long, end: long>>, kept binary, remainder string")
 
 
 def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
