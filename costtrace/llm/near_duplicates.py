@@ -122,7 +122,8 @@ def _groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tupl
 def follow_leaders(like: Likeness) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Compare each class of a bucket part with the part's leaders.
 
-    Rows come sorted by key, part and leads.  Where leaders are given (leads = 0) they
+    A class is tied to one leader it may resemble; if it may resemble more, these are tied
+    together once.  So a part gives about as many ties as it has classes.  Rows come sorted by key, part and leads.  Where leaders are given (leads = 0) they
     stand first and nobody else becomes one; leads = 2 elects them on the way.
     """
     total = like.bands * like.rows
@@ -131,17 +132,21 @@ def follow_leaders(like: Likeness) -> Callable[[Iterable[pa.RecordBatch]], Itera
     close = (1 - like.leader_distance) * total
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders, values = np.zeros(0, np.int64), np.zeros((0, total), np.uint32)
+        leaders, values, tied = np.zeros(0, np.int64), np.zeros((0, total), np.uint32), np.zeros(0, np.int64)
         for new, rows in _groups(batches, ["key", "part"]):
             if new:
-                leaders, values = leaders[:0], values[:0]
+                leaders, values, tied = leaders[:0], values[:0], tied[:0]
             found: list[tuple[int, int]] = []
             own = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint32).reshape(-1, total)
             for node, mine, leads in zip(rows.column("node").to_pylist(), own, rows.column("leads").to_pylist()):
-                if leads:
-                    kin, equal = relatives(mine, values, limits)
-                    found += [(node, other) for other in leaders[kin].tolist()]
+                kin, equal = relatives(mine, values, limits) if leads else (tied[:0], tied[:0])
+                groups, first = np.unique(tied[kin], return_index=True)
+                if len(groups):
+                    found.append((node, int(leaders[kin[first[0]]])))
+                    found += [(int(leaders[kin[first[0]]]), int(leaders[kin[i]])) for i in first[1:]]
+                    tied[np.isin(tied, groups)] = groups[0]
                 if leads == 0 or leads == 2 and not (equal >= close).any():
+                    tied = np.append(tied, groups[0] if len(groups) else len(leaders))
                     leaders, values = np.append(leaders, node), np.vstack((values, mine))
                     found.append((node, node))
             yield batch(key=pa.array([rows.column("key")[0].as_py()] * len(found), pa.int64()),
