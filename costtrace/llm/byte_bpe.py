@@ -11,8 +11,8 @@ Decoding joins the ids with the vocabulary's table of token bytes.
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from costtrace.llm.corpus import batch, corpus_table
 from costtrace.llm.pretokens import Pieces, Vocabulary, assemble, read_ranks
-from costtrace.llm.textarrays import slices
-from costtrace.sources.sinks import materialize
+from costtrace.llm.textarrays import slices, text_bytes
 
 #: What a row of the block table holds: a block's words for one owner, or their ids, or its texts.
 WORDS, IDS, TEXTS = 0, 1, 2
@@ -33,7 +32,7 @@ PACKED = "block long, kind int, owner int, content binary"
 def _packed(columns: dict[str, pa.Array]) -> bytes:
     """Columns as a compressed Arrow stream."""
     rows, sink = pa.record_batch(list(columns.values()), names=list(columns)), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as out:
         out.write_batch(rows)
     return sink.getvalue().to_pybytes()
 
@@ -54,13 +53,19 @@ def _by_owner(hashes: np.ndarray, owners: int) -> np.ndarray:
     return np.lexsort((hashes, hashes % np.uint64(owners)))
 
 
-def deal_blocks(rows: DataFrame, owners: int, block_bytes: int = 16 << 20) -> DataFrame:
-    """Texts in blocks of about `block_bytes`, and each block's distinct words by owner."""
+def deal_blocks(rows: DataFrame, owners: int, kind: int, block_bytes: int = 16 << 20) -> DataFrame:
+    """Blocks of about `block_bytes` of text: their TEXTS, or their distinct WORDS by owner.
+
+    A block is named by its content, so that both kinds find each other again.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[int, bytes] = {}
-        block, size = uuid.uuid4().int >> 65, 0
+        texts, name, size = [], hashlib.blake2b(digest_size=8), 0
 
         def close() -> pa.RecordBatch:
+            block = int.from_bytes(name.digest(), "little", signed=True)
+            if kind == TEXTS:
+                return _rows([(block, TEXTS, 0, t) for t in texts])
             hashes = np.fromiter(words, np.uint64, len(words))
             order = _by_owner(hashes, owners)
             owner, spelled = (hashes[order] % np.uint64(owners)).astype(np.int64), list(words.values())
@@ -69,19 +74,22 @@ def deal_blocks(rows: DataFrame, owners: int, block_bytes: int = 16 << 20) -> Da
                           for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a])
 
         for part in slices(batches, "text", 1 << 20):
-            pieces = Pieces(part.column("text"))
-            value, sample, _ = pieces.distinct()
-            data = pieces.raw.tobytes()
-            new = np.array([i for i, h in enumerate(value.tolist()) if h not in words], np.int64)
-            for h, a, b in zip(value[new].tolist(), pieces.start[sample[new]].tolist(), pieces.end[sample[new]].tolist()):
-                words[h] = data[a:b]
-            yield _rows([(block, TEXTS, 0, _packed({"row": part.column("row")}))])
+            data = text_bytes(part.column("text"))[0].tobytes()
+            name.update(data)
+            if kind == TEXTS:
+                texts.append(_packed({"row": part.column("row")}))
+            else:
+                pieces = Pieces(part.column("text"))
+                value, sample, _ = pieces.distinct()
+                new = np.array([i for i, h in enumerate(value.tolist()) if h not in words], np.int64)
+                for h, a, b in zip(value[new].tolist(), pieces.start[sample[new]].tolist(), pieces.end[sample[new]].tolist()):
+                    words[h] = data[a:b]
             size += len(data)
             if size >= block_bytes:
-                if words:
+                if texts or words:
                     yield close()
-                words, block, size = {}, uuid.uuid4().int >> 65, 0
-        if words:
+                words, texts, name, size = {}, [], hashlib.blake2b(digest_size=8), 0
+        if texts or words:
             yield close()
 
     return rows.mapInArrow(run, PACKED)
@@ -115,21 +123,27 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spark = docs.sparkSession
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").alias("text"))
-    blocks = materialize(deal_blocks(rows, owners), "text-blocks")
-    ids = encode_words(blocks.where(F.col("kind") == WORDS).repartition(owners, "owner"), vocabulary)
-    together = (blocks.where(F.col("kind") == TEXTS).unionByName(ids)
+    ids = encode_words(deal_blocks(rows, owners, WORDS).repartition(owners, "owner"), vocabulary)
+    together = (deal_blocks(rows, owners, TEXTS).unionByName(ids)
                 .repartition("block").sortWithinPartitions("block", "kind", "owner"))
 
     def reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, spelled, texts = None, [], []
+        block, spelled, texts, heard = None, [], [], set()
 
         def finish() -> Iterator[pa.RecordBatch]:
-            """Number the block's words as its owners got them, and lay their ids at their places."""
+            """Number the block's words as its owners got them, and lay their ids at their places.
+
+            If a lost executor had the input read again in another order, a block can be without
+            its words' ids; it then encodes its own distinct words.
+            """
             split = [Pieces(_unpacked(t).column("row").field("text")) for t in texts]
             hashes = np.unique(np.concatenate([p.hash for p in split]))
             order = _by_owner(hashes, owners)
             number = np.empty(len(order), np.int64)
             number[order] = np.arange(len(order))
+            if len(spelled) != len(hashes):
+                words = {h: p.raw[a:b].tobytes() for p in split for h, a, b in zip(p.hash.tolist(), p.start, p.end)}
+                spelled[:] = [vocabulary.encoder().encode(words[h]) for h in hashes[order].tolist()]
             for text, pieces in zip(texts, split):
                 flat, bounds = assemble(spelled, number[np.searchsorted(hashes, pieces.hash)], pieces.first)
                 data, bounds = flat.astype("<u4").tobytes(), (4 * bounds).tolist()
@@ -137,13 +151,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                             ids=pa.array([data[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary()))
 
         for part in batches:
-            for own, kind, content in zip(*(part.column(c).to_pylist() for c in ("block", "kind", "content"))):
+            for own, kind, owner, content in zip(*(part.column(c).to_pylist() for c in ("block", "kind", "owner", "content"))):
                 if own != block:
                     if texts:
                         yield from finish()
-                    block, spelled, texts = own, [], []
-                if kind == IDS:
-                    spelled += _unpacked(content).column("ids").to_pylist()
+                    block, spelled, texts, heard = own, [], [], set()
+                if kind == IDS:  # equal blocks share a name, so an owner may answer twice
+                    if owner not in heard:
+                        spelled += _unpacked(content).column("ids").to_pylist()
+                        heard.add(owner)
                 else:
                     texts.append(content)
         if texts:
