@@ -130,11 +130,11 @@ def written(wrapper: list[tuple[tuple, bool]]) -> str:
     return " ".join(f"({one(t)})?" if optional else one(t) for t, optional in wrapper)
 
 
-def main_container(wrapper: list[tuple[tuple, bool]], pages: list[str]) -> str:
+def main_container(wrapper: list[tuple[tuple, bool]], pages: list[str]) -> str | None:
     """The container of the wrapper's slots that holds the most text of the pages' own.
 
     An article or main element wins over others.  Text that half of several pages share is the
-    template's.  Empty if the pages have no text outside boilerplate.
+    template's.  None if the pages have no text outside boilerplate; the empty name is the page itself.
     """
     slots = {t[1] for element, _ in wrapper for t in (element[1] if element[0] == "+" else [element]) if t[0] == "#"}
     on_pages = Counter(x for page in pages for x in {(p.path, p.text.strip()) for p in pieces(page) if p.text.strip()})
@@ -145,7 +145,7 @@ def main_container(wrapper: list[tuple[tuple, bool]], pages: list[str]) -> str:
             continue
         whole = next((i for i, c in enumerate(parts) if c.partition(".")[0] in ("article", "main")), None)
         weight["/".join(parts if whole is None else parts[:whole + 1])] += n * len(text) * (1 if whole is None else 1000)
-    return max(sorted(weight), key=weight.__getitem__) if weight else ""
+    return max(sorted(weight), key=weight.__getitem__) if weight else None
 
 
 def article(page: str, root: str) -> str:
@@ -158,7 +158,7 @@ def article(page: str, root: str) -> str:
             elif p.tag.lstrip("/") not in INLINE:
                 blocks.append("".join(words))
                 words = []
-        elif (p.path == root or p.path.startswith(root + "/")) and not any(map(is_boilerplate, p.path[len(root):].split("/"))):
+        elif (not root or p.path == root or p.path.startswith(root + "/")) and not any(map(is_boilerplate, p.path[len(root):].split("/"))):
             words.append(html.unescape(p.text))
     blocks.append("".join(words))
     return "\n".join(filter(None, (" ".join(b.split()) for b in blocks)))
@@ -171,7 +171,7 @@ def learn_wrappers(pages: DataFrame, sample_pages: int = 24) -> DataFrame:
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         samples = rows["html"].tolist()
         wrapper = infer_wrapper(samples)
-        return pd.DataFrame({"host": rows["host"][:1], "wrapper": written(wrapper), "root": main_container(wrapper, samples)})
+        return pd.DataFrame({"host": rows["host"][:1], "wrapper": written(wrapper), "root": [main_container(wrapper, samples)]})
 
     return (pages.where("html is not null and length(trim(html)) > 0").select("host", "html").withColumn("turn", turn)
             .where(F.col("turn") <= sample_pages).groupBy("host").applyInPandas(learn, "host string, wrapper string, root string"))
@@ -191,9 +191,10 @@ def extract_articles(pages: DataFrame) -> DataFrame:
         for part in batches:
             texts = []
             for page, root in zip(part.column("html").to_pylist(), part.column("root").to_pylist()):
-                text = article(page, root) if page and root else ""
+                text = article(page, root) if page and root is not None else ""
                 if page and not text:
-                    text = article(page, own) if (own := main_container(infer_wrapper([page]), [page])) else ""
+                    own = main_container(infer_wrapper([page]), [page])
+                    text = "" if own is None else article(page, own)
                 texts.append(text)
             yield batch(row=part.column("row"), text=pa.array(texts, pa.string()))
 
