@@ -40,6 +40,12 @@ def program_code(c: str | Column = "u_program") -> Column:
     return pad_code(c, PROGRAM_WIDTH)
 
 
+def course_code(c: str | Column = "core_code") -> Column:
+    """A course's core code has 11 characters; one of 10 has lost its leading zero."""
+    t = F.trim(col(c))
+    return F.when(F.length(t) == 10, F.concat(F.lit("0"), t)).otherwise(t)
+
+
 def digits_int(c: str | Column) -> Column:
     """Integer value of a text made only of ASCII digits, else null."""
     s = col(c)
@@ -58,33 +64,16 @@ def div(a: str | Column, b: str | Column) -> Column:
     return F.try_divide(col(a).cast("double"), col(b).cast("double"))
 
 
-def between(c: str | Column, lo, hi) -> Column:
-    return (col(c) >= lo) & (col(c) <= hi)
-
-
 def code_prefix(c: str | Column, prefix: str) -> Column:
     """Whether an integer code's decimal text starts with ``prefix``."""
     return col(c).cast("string").startswith(prefix)
 
 
-def truthy(c: Column) -> Column:
-    """A predicate where null counts as false."""
-    return F.coalesce(c, F.lit(False))
-
-
 def round_even(c: str | Column, scale: int = 0) -> Column:
     """Round half to even, as published figures are rounded."""
     return F.bround(col(c), scale)
 
 
-def money(c: str | Column) -> Column:
-    return col(c).cast("decimal(18,2)")
-
-
-def zero_money() -> Column:
-    return F.lit(0).cast("decimal(18,2)")
-
-
 def sum_money(c: str | Column) -> Column:
     """Exact decimal sum, 0 over no rows, kept at two decimals."""
     return F.coalesce(F.sum(col(c)), F.lit(0)).cast("decimal(18,2)")

@@ -73,8 +73,10 @@ def crosswalk(locations: DataFrame) -> DataFrame:
 
 def chart_segment(chart: DataFrame, segment: str, prefix: str) -> DataFrame:
     """Rows of one chart segment keyed by integer code: ``{prefix}_desc``
-    and ``{prefix}_subcode`` (the smallest, should a code repeat)."""
-    rows = chart.where(F.col("segment") == segment)
+    and ``{prefix}_subcode`` (the smallest, should a code repeat).  A code counts
+    only in its decimal text: ``0000`` isn't fund 0."""
+    rows = chart.where((F.col("segment") == segment)
+                       & (F.trim("code") == digits_int(F.trim("code")).cast("string")))
     return (rows.select(digits_int(F.trim("code")).alias("code"), "description", "subcode")
             .where(F.col("code").isNotNull())
             .groupBy("code").agg(F.min("description").alias(f"{prefix}_desc"),

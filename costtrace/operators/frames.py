@@ -21,14 +21,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), list(frames))
 
 
-def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
-              null_safe: Sequence[str] = ()) -> Column:
-    """Equi-join condition on shared key names; ``null_safe`` keys match null to null."""
-    conds = [(left[k].eqNullSafe(right[k]) if k in null_safe else left[k] == right[k])
-             for k in keys]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def with_group_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
                      null_safe: Sequence[str] = ()) -> DataFrame:
     """Add per-group aggregates to every row (aggregate, then join back).
@@ -78,18 +70,6 @@ def fill_down_up(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
         for c in cols})
 
 
-def row_sum(cols: Sequence[str | Column]) -> Column:
-    """Null-skipping sum across columns; 0 when every value is null."""
-    parts = [F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0.0)) for c in cols]
-    return reduce(lambda a, b: a + b, parts) if parts else F.lit(0.0)
-
-
-def sum_where(cond: Column, value: str | Column, zero=0) -> Column:
-    """Sum of ``value`` over rows where ``cond`` holds; ``zero`` when none do."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(F.when(cond, v)), F.lit(zero))
-
-
 def decompose(df: DataFrame, specs: dict[str, Sequence[str]]) -> dict[str, DataFrame]:
     """Split a wide table into distinct projections, one per named column list."""
     return {name: df.select(*cols).distinct() for name, cols in specs.items()}
@@ -104,8 +84,3 @@ def conform(df: DataFrame, fields: Sequence[str], width: int | None = None) -> D
     if width is not None and len(fields) != width:
         raise ValueError(f"layout has {len(fields)} fields, expected {width}")
     return df.select(*fields)
-
-
-def dropped_columns(df: DataFrame, fields: Sequence[str]) -> list[str]:
-    """Columns a conform step would leave out (reported, not raised)."""
-    return [c for c in df.columns if c not in set(fields)]

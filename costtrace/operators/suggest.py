@@ -29,7 +29,7 @@ def features(rows: DataFrame, key: str) -> DataFrame:
                                                            F.lit("")).alias("value"))
             for c in CATEGORICAL]
     words = F.array_distinct(F.filter(F.split(F.upper(F.coalesce("description", F.lit(""))),
-                                              TOKEN_PATTERN), lambda w: F.length(w) > 1))
+                                              TOKEN_PATTERN), lambda w: F.length(w) > 0))
     tokens = F.transform(words, lambda w: F.struct(F.lit("word").alias("feature"),
                                                    w.alias("value")))
     return rows.select(key, F.explode(F.concat(F.array(*cats), tokens)).alias("__f")).select(

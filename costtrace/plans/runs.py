@@ -20,7 +20,7 @@ from costtrace.plans.expense import ledger_defaults
 from costtrace.plans.payroll import flagged_of
 from costtrace.session import new_subdir, work_dir
 from costtrace.sources import Tables
-from costtrace.sources.sinks import export_delimited, read_stage, replace_districts
+from costtrace.sources.sinks import export_delimited, read_stage, write_table
 
 CHECK_TABLE_COLUMNS = ["district_id", "fiscal_year", "lines", "employees", "total_pay",
                        "salary_pay", "benefit_pay"]
@@ -184,12 +184,11 @@ def district_payroll_check_upsert(spark: SparkSession, root: str,
     all-district table; other districts keep their rows.  Returns the whole
     table after the run."""
     t = Tables(spark, root)
+    t = stages.scoped(t, districts)
     lines = payroll.typed_lines(t.payroll, t.account_chart)
-    if districts is not None:
-        lines = lines.where(F.col("district_id").isin(list(districts)))
     totals = payroll.payroll_check_totals(lines)
     path = table or f"{work_dir(spark)}/district_payroll_check"
-    replace_districts(totals, path)
+    write_table(totals, path, districts=t.districts)
     return read_stage(spark, path).select(*CHECK_TABLE_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from costtrace.functions.codes import sum_money
 from costtrace.operators import classes, costs, expense, labels, linkage, payroll
 from costtrace.operators.frames import conform
 from costtrace.sources import Tables
-from costtrace.sources.sinks import materialize, read_stage, replace_districts, write_table
+from costtrace.sources.sinks import materialize, read_stage, write_table
 
 TEACHER_PAY_COLUMNS = ["district_id", "school_year", "teacher_id", "employee_id", "pay_s",
                        "pay_b", "pay_o", "pay_nb", "pay_s_b", "pay_total", "license_level",
@@ -28,6 +28,11 @@ TEACHER_PAY_COLUMNS = ["district_id", "school_year", "teacher_id", "employee_id"
 PAY_TYPES = {"pay_s": "S", "pay_b": "B", "pay_o": "O", "pay_nb": "NB"}
 
 
+def put(t: Tables, df: DataFrame, path: str, partition_by: Sequence[str] = ("district_id",)) -> str:
+    """Write a stage table of the districts in ``t``, leaving none of their old rows."""
+    return write_table(df, path, partition_by, t.districts)
+
+
 def scoped(t: Tables, districts: Sequence[int] | None) -> Tables:
     """The input tables restricted to some districts (a partition-prunable
     filter on every table carrying ``district_id``)."""
@@ -182,25 +187,25 @@ def run_payroll_stage(t: Tables, out: str, with_ids: bool = False) -> dict[str,
     spark = t.spark
     if with_ids:
         st = payroll_stage_with_ids(t)
-        flagged = write_table(st.flagged, f"{out}/flagged_payroll", ["district_id", "fiscal_year"])
-        links = replace_districts(st.links, f"{out}/links")
+        flagged = put(t, st.flagged, f"{out}/flagged_payroll", ["district_id", "fiscal_year"])
+        links = put(t, st.links, f"{out}/links")
         st = payroll_stage_with_ids(t)
         st.flagged, st.links = read_stage(spark, flagged), read_stage(spark, links)
     else:
         names = payroll.canonical_names(t.payroll)
-        matches = read_stage(spark, replace_districts(name_matches(t, names), f"{out}/matches"))
+        matches = read_stage(spark, put(t, name_matches(t, names), f"{out}/matches"))
         first = payroll_stage(t, matches=matches)
-        flagged = write_table(first.flagged, f"{out}/flagged_payroll",
+        flagged = put(t, first.flagged, f"{out}/flagged_payroll",
                               ["district_id", "fiscal_year"])
-        links = replace_districts(first.links, f"{out}/links")
+        links = put(t, first.links, f"{out}/links")
         st = payroll_stage(t, matches=matches, flagged=read_stage(spark, flagged))
     return {
         "flagged_payroll": flagged,
         "links": links,
-        "crosswalk": replace_districts(st.crosswalk, f"{out}/crosswalk"),
-        "teacher_pay": replace_districts(st.teacher_pay, f"{out}/teacher_pay"),
-        "pay_outliers": replace_districts(st.outliers, f"{out}/pay_outliers"),
-        "payroll_reconciliation": replace_districts(st.reconciliation,
+        "crosswalk": put(t, st.crosswalk, f"{out}/crosswalk"),
+        "teacher_pay": put(t, st.teacher_pay, f"{out}/teacher_pay"),
+        "pay_outliers": put(t, st.outliers, f"{out}/pay_outliers"),
+        "payroll_reconciliation": put(t, st.reconciliation,
                                                     f"{out}/payroll_reconciliation"),
     }
 
@@ -270,15 +275,15 @@ def run_class_stage(t: Tables, out: str) -> dict[str, str]:
     spark = t.spark
     st = class_stage(t, read_stage(spark, f"{out}/teacher_pay"),
                      read_stage(spark, f"{out}/flagged_payroll"), read_stage(spark, f"{out}/links"))
-    costed = write_table(st.costed.select(*COSTED_COLUMNS), f"{out}/costed_enrolments",
+    costed = put(t, st.costed.select(*COSTED_COLUMNS), f"{out}/costed_enrolments",
                          ["district_id", "school_year"])
     return {
         "costed_enrolments": costed,
-        "class_review": write_table(class_review(t, read_stage(spark, costed)),
+        "class_review": put(t, class_review(t, read_stage(spark, costed)),
                                     f"{out}/class_review", ["district_id", "school_year"]),
-        "final_payroll": write_table(st.final_payroll, f"{out}/final_payroll",
+        "final_payroll": put(t, st.final_payroll, f"{out}/final_payroll",
                                      ["district_id", "fiscal_year"]),
-        "pay_conservation": replace_districts(st.conservation, f"{out}/pay_conservation"),
+        "pay_conservation": put(t, st.conservation, f"{out}/pay_conservation"),
     }
 
 
@@ -319,10 +324,10 @@ def expense_stage(t: Tables, final_payroll: DataFrame, steps=None) -> ExpenseSta
 
 def run_expense_stage(t: Tables, out: str) -> dict[str, str]:
     st = expense_stage(t, read_stage(t.spark, f"{out}/final_payroll"))
-    cat = write_table(st.categorised, f"{out}/categorised_ledger", ["district_id", "fiscal_year"])
+    cat = put(t, st.categorised, f"{out}/categorised_ledger", ["district_id", "fiscal_year"])
     matrix = expense.spending_matrix(read_stage(t.spark, cat), t.transport_shares)
     return {"categorised_ledger": cat,
-            "spending_matrix": write_table(matrix, f"{out}/spending_matrix",
+            "spending_matrix": put(t, matrix, f"{out}/spending_matrix",
                                            ["district_id", "fiscal_year"])}
 
 
@@ -370,7 +375,7 @@ def student_stage(t: Tables, matrix: DataFrame, teacher_pay: DataFrame | None,
     if costs_table is None:
         c = materialize(c, "subcode-costs")
     else:
-        c = read_stage(t.spark, write_table(c, costs_table, ["district_id", "school_year"]))
+        c = read_stage(t.spark, put(t, c, costs_table, ["district_id", "school_year"]))
     pools = costs.subcode_pools(c, rates)
     rollup = costs.rollup_costs(c, t.subcodes)
     if teacher_pay is None:
@@ -405,8 +410,8 @@ def run_student_stage(t: Tables, out: str) -> dict[str, str]:
     st = student_stage(t, read_stage(spark, f"{out}/spending_matrix"), pay, costs_table=c)
     paths = {
         "student_costs": c,
-        "allocation_pools": replace_districts(st.pools, f"{out}/allocation_pools"),
-        "student_export": write_table(student_export(t, st, pay), f"{out}/student_export",
+        "allocation_pools": put(t, st.pools, f"{out}/allocation_pools"),
+        "student_export": put(t, student_export(t, st, pay), f"{out}/student_export",
                                       ["district_id", "school_year"]),
     }
     return paths

@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from costtrace.operators import costs, expense
 from costtrace.plans import runs, stages
 from costtrace.sources import Tables
-from costtrace.sources.sinks import export_delimited, read_stage
+from costtrace.sources.sinks import export_delimited, read_stage, write_table
 
 
 def test_subcode_allocation_conserves_money(spark, sf001):
@@ -58,7 +59,9 @@ def test_stage_run_reconciles_and_reruns_cleanly(spark, sf001):
     first = sorted(map(tuple, stages.run_summary(spark, out).collect()))
     stages.run_all(t, out)
     second = sorted(map(tuple, stages.run_summary(spark, out).collect()))
-    assert first == second
+    assert [r[:2] for r in first] == [r[:2] for r in second]
+    for a, b in zip(first, second):  # sums of doubles depend on their order
+        assert [float(x or 0) for x in a] == pytest.approx([float(x or 0) for x in b], rel=1e-9, abs=1e-4), (a, b)
     for r in stages.run_summary(spark, out).collect():
         assert abs(r.gap) < 1e-6 * max(1.0, abs(r.matrix_total))
     costed = read_stage(spark, f"{out}/costed_enrolments")
@@ -90,3 +93,31 @@ def test_chart_conflicts_find_disagreeing_programs(spark, sf001):
     used = t.ledger.where("district_id = 1 AND u_program = '1205'").count() > 0
     got = [r.u_program for r in expense.chart_conflicts(local, t.account_chart, t.ledger).collect()]
     assert got == (["1205"] if used else [])
+
+
+def test_rerun_leaves_no_old_rows_of_its_districts(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="stale-"), "t")
+    rows = [(1, 2020, 5), (1, 2021, 6), (2, 2020, 7), (3, 2020, 8)]
+    schema = "district_id long, fiscal_year int, x int"
+    parts = ["district_id", "fiscal_year"]
+    everyone, some = (spark.createDataFrame([(i,) for i in ids], "district_id long") for ids in ((1, 2, 3), (1, 2)))
+    write_table(spark.createDataFrame(rows, schema), path, parts, everyone)
+    for _ in range(2):  # district 1 lost a year, district 2 all its rows; district 3 isn't run
+        write_table(spark.createDataFrame([(1, 2020, 50)], schema), path, parts, some)
+        got = {(r.district_id, r.fiscal_year, r.x) for r in read_stage(spark, path).collect()}
+        assert got == {(1, 2020, 50), (3, 2020, 8)}
+    write_table(spark.createDataFrame(rows, schema), path, parts, everyone)
+    assert {(r.district_id, r.fiscal_year, r.x) for r in read_stage(spark, path).collect()} == set(rows)
+
+
+def test_costs_outside_the_catalogue_stay(spark):
+    subcodes = spark.createDataFrame([("A01", "a", "A", "a", "Teaching", None, None, None)],
+                                     "subcode string, expense_category string, parent_code string, parent_name string, "
+                                     "reporting_category string, course_subject string, allocated_to string, why string")
+    given = spark.createDataFrame([(1, "A01", 2.0), (1, "Q77", 3.0)], "enrolment_id long, subcode string, cost double")
+    row = costs.wide_costs(given, subcodes)[0].first()
+    assert (row["A01"], row["Q77"]) == (2.0, 3.0)
+    enrol = spark.createDataFrame([(1, 1, 2020, "100", 9)], "enrolment_id long, district_id long, school_year int, "
+                                                            "school_number string, student_id long")
+    profile = costs.allocation_profile_by_category(costs.rollup_costs(given, subcodes), enrol, subcodes)
+    assert {(r.category, r.max_cost) for r in profile.collect()} == {("category:Teaching", 2.0), ("category:Uncategorised", 3.0)}
