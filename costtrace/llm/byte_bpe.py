@@ -53,7 +53,7 @@ def _by_owner(hashes: np.ndarray, owners: int) -> np.ndarray:
     return np.lexsort((hashes, hashes % np.uint64(owners)))
 
 
-def deal_blocks(rows: DataFrame, owners: int, kind: int, block_bytes: int = 16 << 20) -> DataFrame:
+def deal_blocks(rows: DataFrame, owners: int, kind: int, block_bytes: int = 8 << 20) -> DataFrame:
     """Blocks of about `block_bytes` of text: their TEXTS, or their distinct WORDS by owner.
 
     A block is named by its content, so that both kinds find each other again.
@@ -127,6 +127,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     together = (deal_blocks(rows, owners, TEXTS).unionByName(ids)
                 .repartition("block").sortWithinPartitions("block", "kind", "owner"))
 
+    def pieces_of(text: bytes) -> Pieces:
+        return Pieces(_unpacked(text).column("row").field("text"))
+
     def reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, spelled, texts, heard = None, [], [], set()
 
@@ -136,16 +139,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             If a lost executor had the input read again in another order, a block can be without
             its words' ids; it then encodes its own distinct words.
             """
-            split = [Pieces(_unpacked(t).column("row").field("text")) for t in texts]
-            hashes = np.unique(np.concatenate([p.hash for p in split]))
+            split = [(p.hash, p.first) for p in map(pieces_of, texts)]
+            hashes = np.unique(np.concatenate([h for h, _ in split]))
             order = _by_owner(hashes, owners)
             number = np.empty(len(order), np.int64)
             number[order] = np.arange(len(order))
             if len(spelled) != len(hashes):
-                words = {h: p.raw[a:b].tobytes() for p in split for h, a, b in zip(p.hash.tolist(), p.start, p.end)}
+                words = {h: p.raw[a:b].tobytes() for p in map(pieces_of, texts) for h, a, b in zip(p.hash.tolist(), p.start, p.end)}
                 spelled[:] = [vocabulary.encoder().encode(words[h]) for h in hashes[order].tolist()]
-            for text, pieces in zip(texts, split):
-                flat, bounds = assemble(spelled, number[np.searchsorted(hashes, pieces.hash)], pieces.first)
+            for text, (found, first) in zip(texts, split):
+                flat, bounds = assemble(spelled, number[np.searchsorted(hashes, found)], first)
                 data, bounds = flat.astype("<u4").tobytes(), (4 * bounds).tolist()
                 yield batch(row=_unpacked(text).column("row"),
                             ids=pa.array([data[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary()))
@@ -178,7 +181,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     begin, table = np.cumsum(length) - length, np.frombuffer(b"".join(tokens), np.uint8)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "ids", 1 << 21):
+        for part in slices(batches, "ids", 1 << 20):
             texts = []
             for ids in part.column("ids").to_pylist():
                 own = np.frombuffer(ids or b"", "<u4")

@@ -30,12 +30,13 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 def character_kinds() -> np.ndarray:
     """Kind of every code point: letter, number, white space or other."""
     kinds = np.zeros(0x110000, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for m in regex.finditer(pattern, every):
-            low, high = ord(every[m.start()]), ord(every[m.end() - 1])
-            kinds[low: high + 1] = kind
-    kinds[0xD800:0xE000] = OTHER
+    for begin in range(0, len(kinds), 4096):
+        if 0xD800 <= begin < 0xE000:  # surrogates are no characters
+            continue
+        some = "".join(map(chr, range(begin, begin + 4096)))
+        for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
+            for m in regex.finditer(pattern, some):
+                kinds[begin + m.start(): begin + m.end()] = kind
     return kinds
 
 
