@@ -23,7 +23,7 @@ from costtrace.llm.corpus import batch, corpus_table, map_texts, row_key
 from costtrace.llm.textarrays import RollingHash, text_bytes
 from costtrace.sources.sinks import materialize
 
-RUNS = "gram long, length int, content long, key long, start int, again boolean"
+RUNS = "gram long, length int, content long, key long, piece int, start int, again boolean"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,7 +61,7 @@ def window_runs(texts: pa.RecordBatch, depth: int, least: int) -> pa.RecordBatch
     text = np.searchsorted(bounds, start, side="right") - 1
     return batch(gram=key[start].view(np.int64), length=(stop - start).astype(np.int32),
                  content=hashes.of(start, stop - 1 + least).view(np.int64),
-                 key=texts.column("key").to_numpy()[text],
+                 key=texts.column("key").to_numpy()[text], piece=texts.column("start").to_numpy()[text],
                  start=(start - bounds[text] + texts.column("start").to_numpy()[text]).astype(np.int32),
                  again=first != last)
 
@@ -99,15 +99,19 @@ def resolve(batches: Iterable[pa.RecordBatch], final: bool) -> Iterator[pa.Recor
         for what, chosen, before in (("repeated", repeated, told[0]), ("undecided", undecided, told[1])):
             at = np.flatnonzero(chosen & ~before)
             if len(at):
-                yield batch(**{c: columns[c][at] for c in ("key", "start", "length")}, what=[what] * len(at))
+                yield batch(**{c: columns[c][at] for c in ("key", "piece", "start", "length")}, what=[what] * len(at))
         last = np.flatnonzero(new)[-1]
         held = ({c: v[last: last + 1] for c, v in columns.items()}, np.array([[repeated[last]], [undecided[last]]]) | told[:, last: last + 1])
         several = bool(many[-1])
 
 
 def cut_out(texts: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
-    """(key, start, text) of the bytes that the wanted runs of windows cover."""
-    lists = wanted.groupBy("key").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    """(key, start, text) of the bytes that the wanted runs of windows cover.
+
+    `piece` says which of a document's texts a run was found in, by the text's start.
+    """
+    lists = (wanted.groupBy("key", F.col("piece").alias("start"))
+             .agg(F.collect_list(F.struct("start", "length")).alias("runs")))
 
     def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
         raw, bounds = text_bytes(rows.column("text"))
@@ -122,7 +126,7 @@ def cut_out(texts: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
         keys, starts, pieces = zip(*out) if out else ((), (), ())
         return batch(key=pa.array(keys, pa.int64()), start=pa.array(starts, pa.int32()), text=pa.array(pieces, pa.binary()))
 
-    return map_texts(texts.join(lists, "key"), cut, "key long, start int, text binary")
+    return map_texts(texts.join(lists, ["key", "start"]), cut, "key long, start int, text binary")
 
 
 def repeated_windows(texts: DataFrame, least: int = 200) -> DataFrame:
@@ -135,9 +139,9 @@ def repeated_windows(texts: DataFrame, least: int = 200) -> DataFrame:
         runs = map_texts(texts, lambda rows, d=depth: window_runs(rows, d, least), RUNS)
         decided = materialize(
             runs.repartition("gram").sortWithinPartitions("gram", "length", "content")
-            .mapInArrow(lambda rows, final=depth == least: resolve(rows, final), "key long, start int, length int, what string"),
+            .mapInArrow(lambda rows, final=depth == least: resolve(rows, final), "key long, piece int, start int, length int, what string"),
             "windows")
-        repeated = decided.where("what = 'repeated'").drop("what")
+        repeated = decided.where("what = 'repeated'").drop("what", "piece")
         found = found.unionByName(repeated) if found else repeated
         if depth < least:
             texts = materialize(cut_out(texts, decided.where("what = 'undecided'"), least), "undecided")
