@@ -90,7 +90,7 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str,
                      word=pa.array([w for f in found for w in (None, *f[1].tolist())], pa.int64()),
                      n=pa.array([c for f in found for c in (f[3], *f[2].tolist())], pa.int64()))
 
-    sums = (map_texts(docs, frequent, "lang string, word long, n long", 8 << 20)
+    sums = (map_texts(docs, frequent, "lang string, word long, n long", 1 << 20)
             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
     totals = {r.lang: r.n for r in sums.where("word is null").collect()
               if r.n >= limits.min_reference_words}
@@ -117,7 +117,7 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str,
                      n=pa.array([o[2] for o in out], pa.int64()))
 
     counted = {k: np.zeros(N_CLASSES + len(v)) for k, v in common.items()}
-    for r in (map_texts(docs, exact, "lang string, slot int, n long", 8 << 20)
+    for r in (map_texts(docs, exact, "lang string, slot int, n long", 1 << 20)
               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).collect()):
         counted[r.lang][r.slot] = r.n
     references = {}
