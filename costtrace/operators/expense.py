@@ -142,16 +142,19 @@ def with_default_subcode(rows: DataFrame, chart: DataFrame,
     })
 
 
-def default_subcodes(ledger: DataFrame, chart: DataFrame) -> DataFrame:
-    """One row per district, year and account combination with its default
-    subcode, the subcode of each segment, and its row count and total."""
-    keys = ["district_id", "fiscal_year", "u_fund", "location", "program", "u_function",
-            "u_object"]
-    combos = (normalise_codes(ledger)
+def account_combinations(ledger: DataFrame) -> DataFrame:
+    """One row per district, year and account combination with its row count and total."""
+    return (normalise_codes(ledger)
               .groupBy("district_id", "fiscal_year", "u_fund", "u_location", "u_program",
                        "u_function", "u_object")
               .agg(F.count(F.lit(1)).alias("rows"), sum_money("total").alias("total")))
-    out = with_default_subcode(combos, chart).withColumnsRenamed(
+
+
+def default_subcodes(ledger: DataFrame, chart: DataFrame) -> DataFrame:
+    """Every account combination with its default subcode and the subcode of each segment."""
+    keys = ["district_id", "fiscal_year", "u_fund", "location", "program", "u_function",
+            "u_object"]
+    out = with_default_subcode(account_combinations(ledger), chart).withColumnsRenamed(
         {"u_location": "location", "u_program": "program"})
     return out.select(*keys, "fund_desc", "program_subcode", "object_subcode",
                       "function_subcode", "default_subcode", "default_source", "rows", "total")
@@ -263,32 +266,44 @@ def step_career_programs(df: DataFrame) -> DataFrame:
     ])
 
 
-def local_chart_step(local_chart: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-    """2: the district's own program chart, for programs the standard
-    program map does not already classify.
+def title_case(c: str) -> Column:
+    """Each word's first letter in capitals, the rest small; words end at white space and hyphens."""
+    words = F.split(F.col(c), r"(?<=[\s-])")
+    return F.array_join(F.transform(words, lambda w: F.concat(
+        F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))), "")
+
 
-    ``local_chart``: district_id, program, description, in_expense, subcode.
-    A blank subcode only replaces the program description.
+def apply_local_chart(df: DataFrame, local_chart: DataFrame) -> DataFrame:
+    """Reclassify by each district's own program chart where the standard chart has no category.
+
+    ``local_chart``: district_id, program, description, in_expense, subcode.  A program that
+    gave any row of the district its default subcode is standard and stays as it is.  For
+    the others ``p_desc`` becomes the chart's description in title case, and ``subcode`` the
+    chart's unless that is blank; ``change`` says which ('subcode' or 'description', else
+    null).  Of several chart rows for a program the one with the smallest subcode counts, then
+    the smallest description.
     """
+    keys = ["district_id", "u_program"]
+    standard = df.where(F.col("default_source") == "program").select(*keys).distinct()
+    filled = F.when(F.col("subcode").rlike(r"\S"), F.col("subcode"))
+    first = F.min(F.struct(F.col("__sc").isNull().alias("bare"), "__sc",
+                           F.col("__desc").isNull().alias("unnamed"), "__desc"))
+    own = (local_chart.select("district_id", program_code("program").alias("u_program"),
+                              filled.alias("__sc"), title_case("description").alias("__desc"))
+           .groupBy(*keys).agg(first.alias("__own"))
+           .join(standard, keys, "left_anti"))
+    code = F.col("__own.__sc")
+    return df.join(own, keys, "left").withColumns({
+        SC: F.coalesce(code, _sc()),
+        "p_desc": F.when(F.col("__own").isNotNull(), F.col("__own.__desc")).otherwise(F.col("p_desc")),
+        "change": F.when(code.isNotNull(), "subcode").when(F.col("__own").isNotNull(), "description"),
+    }).drop("__own")
+
+
+def local_chart_step(local_chart: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """2: the district's own program chart (``apply_local_chart``)."""
     def step(df: DataFrame) -> DataFrame:
-        if local_chart is None:
-            return df
-        standard = (df.where(F.col("default_source") == "program")
-                    .select("district_id", "u_program").distinct())
-        lc = local_chart.select("district_id", program_code("program").alias("u_program"),
-                                F.initcap("description").alias("__lc_desc"),
-                                F.col("subcode").alias("__lc_sc"))
-        lc = lc.join(standard, ["district_id", "u_program"], "left_anti")
-        lc = lc.groupBy("district_id", "u_program").agg(F.min("__lc_desc").alias("__lc_desc"),
-                                                        F.min("__lc_sc").alias("__lc_sc"))
-        out = df.join(lc, ["district_id", "u_program"], "left")
-        blank = F.coalesce(F.trim("__lc_sc") == "", F.lit(True))
-        out = out.withColumns({
-            SC: F.when(F.col("__lc_desc").isNotNull() & ~blank, F.col("__lc_sc"))
-            .otherwise(_sc()),
-            "p_desc": F.coalesce(F.col("__lc_desc"), F.col("p_desc")),
-        })
-        return out.drop("__lc_desc", "__lc_sc")
+        return df if local_chart is None else apply_local_chart(df, local_chart).drop("change")
     return step
 
 
@@ -485,12 +500,15 @@ def finish_subcodes(rows: DataFrame) -> DataFrame:
 # Audited adjustments
 # --------------------------------------------------------------------------
 
+def missed_minor_fund() -> Column:
+    """Audited minor funds that the ledger misses by more than half."""
+    return F.col("u_fund").isin(*MINOR_FUND_SUBCODES) & (F.abs("percent_diff") > 50)
+
+
 def minor_fund_supplements(audited: DataFrame, districts: DataFrame) -> DataFrame:
     """Rows that add the audited difference of minor funds the ledger misses
     by more than half, at the district office location."""
-    funds = list(MINOR_FUND_SUBCODES)
-    rows = audited.where(F.col("u_fund").isin(*funds) & (F.abs("percent_diff") > 50))
-    rows = rows.join(districts.select("district_id", location_code("district_location")
+    rows = audited.where(missed_minor_fund()).join(districts.select("district_id", location_code("district_location")
                                       .alias("u_location")), "district_id", "left")
     sub = None
     for fund, code in MINOR_FUND_SUBCODES.items():
@@ -633,17 +651,38 @@ EXPENSE_EXPORT_FIELDS = [
 ]
 
 
-def chart_conflicts(local_chart: DataFrame, chart: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Programs in use whose district chart subcode disagrees with the
-    standard program subcode.  ``local_chart``: district_id, program,
-    description, in_expense, subcode."""
+def chart_conflicts(local_chart: DataFrame, chart: DataFrame) -> DataFrame:
+    """Programs in a district's use whose own chart and the standard chart name different
+    subcodes.  Program updates of later years don't count as standard."""
     standard = (chart.where((F.col("segment") == "program") & F.col("start_year").isNull())
-                .select(program_code("code").alias("u_program"),
-                        F.col("subcode").alias("standard_subcode")))
-    used = normalise_codes(ledger).select("district_id", "u_program").distinct()
+                .select(F.col("code").alias("program"), F.col("subcode").alias("standard_subcode")))
     local = local_chart.where(F.col("in_expense") == 1).select(
-        "district_id", program_code("program").alias("u_program"),
-        F.col("subcode").alias("local_subcode"), "description")
-    out = local.join(used, ["district_id", "u_program"], "left_semi").join(standard, "u_program")
-    return out.where(F.col("standard_subcode").isNotNull()
-                     & (F.col("local_subcode") != F.col("standard_subcode")))
+        "district_id", program_code("program").alias("program"), F.col("subcode").alias("local_subcode"))
+    ours, theirs = F.col("local_subcode"), F.col("standard_subcode")
+    return (local.join(standard, "program").where(ours.rlike(r"\S") & theirs.rlike(r"\S") & (ours != theirs))
+            .select("district_id", "program", "local_subcode", "standard_subcode").distinct())
+
+
+def description_conflicts(ledger: DataFrame, chart: DataFrame, audited: DataFrame) -> DataFrame:
+    """Fund, program, function and object codes with several descriptions in a district.
+
+    A code of the district's ledger has the chart's descriptions; a fund also has the names
+    that audit adjustments give it.  Programs with a later update are meant to change
+    and left out.  One row per description of such a code.
+    """
+    segments = F.array(*[F.struct(F.lit(s).alias("segment"), c.alias("code")) for s, c in {
+        "fund": F.col("u_fund").cast("string"), "program": program_code(),
+        "function": F.col("u_function").cast("string"), "object": F.col("u_object").cast("string")}.items()])
+    used = (ledger.select("district_id", "u_fund", "u_program", "u_function", "u_object").distinct()
+            .select("district_id", F.explode(segments).alias("__s")).select("district_id", "__s.*").distinct())
+    updated = chart.where((F.col("segment") == "program") & F.col("start_year").isNotNull())
+    described = (chart.select("segment", "code", "description").distinct()
+                 .join(updated.select("segment", "code").distinct(), ["segment", "code"], "left_anti"))
+    names = audited.where(missed_minor_fund()).select(
+        "district_id", F.lit("fund").alias("segment"), F.col("u_fund").cast("string").alias("code"),
+        F.col("fund_name").alias("description"))
+    found = (used.join(described, ["segment", "code"]).unionByName(names)
+             .where(F.col("description").isNotNull()).distinct())
+    keys = ["district_id", "segment", "code"]
+    several = found.groupBy(*keys).agg(F.count(F.lit(1)).alias("descriptions")).where("descriptions > 1")
+    return found.join(several, keys).select(*keys, "description", "descriptions")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costtrace.functions.codes import div
+from costtrace.functions.codes import div, location_code
 from costtrace.operators.allocation import (CoreAllocation, allocate_by_location,
-                                            pool_residuals, spending_pools)
-from costtrace.operators.classes import enrolment_weights
+                                            pool_residuals, share_amounts, spending_pools)
+from costtrace.operators.classes import enrolment_weights, weighted_rows
 
 
 def weight_recipients(enrolment: DataFrame) -> DataFrame:
@@ -149,3 +149,82 @@ def approx_distinct_students(enrolment: DataFrame, rsd: float = 0.01) -> DataFra
     return enrolment.groupBy("district_id", "school_year", "school_number").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("student_id", rsd).cast("double").alias("students_est"))
+
+
+def cost_history(year_costs: DataFrame) -> DataFrame:
+    """Every student's cost per year over all districts, and what their schooling cost so far.
+
+    ``skipped`` counts the years since the one before; years without cost count as years.
+    """
+    years = year_costs.groupBy("student_id", "school_year").agg(
+        F.count_distinct("district_id").alias("districts"), F.sum("total_cost").alias("year_cost"))
+    w = Window.partitionBy("student_id").orderBy("school_year")
+    return years.select(
+        "*", F.row_number().over(w).cast("bigint").alias("years_to_date"),
+        F.sum("year_cost").over(w).alias("cost_to_date"),
+        F.lag("school_year").over(w).alias("prior_year"),
+        (F.col("school_year") - F.lag("school_year").over(w) - 1).alias("skipped"))
+
+
+# Subjects and the proficiency scores that measure them.
+SUBJECT_SCORES = {"language": "lprof", "math": "mprof", "science": "sprof"}
+
+
+def spending_and_performance(year_costs: DataFrame, enrolment: DataFrame) -> DataFrame:
+    """How students' scores go with what is spent on them, per district, year and subject.
+
+    A student-year's score is the mean over its enrolments; each student-year weighs the
+    same.  ``slope`` is the change in score per 1,000 more spent.  Correlation and slope are null
+    where costs differ by less than 1 or scores by less than 0.001.
+    """
+    keys = ["district_id", "school_year", "student_id"]
+    scores = (weighted_rows(enrolment).where(F.col("student_id").isNotNull()).groupBy(*keys)
+              .agg(*[F.avg(c).alias(s) for s, c in SUBJECT_SCORES.items()]))
+    long = (year_costs.join(scores, keys).select(
+        *keys[:2], "total_cost", F.explode(F.array(*[
+            F.struct(F.lit(s).alias("subject"), F.col(s).alias("score")) for s in SUBJECT_SCORES])).alias("__s"))
+        .select(*keys[:2], "total_cost", "__s.*").where(F.col("score").isNotNull()))
+    vary = ((F.max("total_cost") - F.min("total_cost") >= 1) & (F.max("score") - F.min("score") >= 0.001))
+    both = F.covar_pop("total_cost", "score")
+    corr = div(both, F.stddev_pop("total_cost") * F.stddev_pop("score"))
+    return long.groupBy(*keys[:2], "subject").agg(
+        F.count(F.lit(1)).alias("students"), F.avg("total_cost").alias("mean_cost"),
+        F.avg("score").alias("mean_score"), F.when(vary, F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))).alias("correlation"),
+        F.when(vary, div(both, F.var_pop("total_cost")) * 1000).alias("slope"))
+
+
+CAPITAL_AMOUNTS = ["actual_cost", "depreciated_expense", "other_cost"]
+
+
+def capital_money(matrix: DataFrame, depreciation: DataFrame) -> DataFrame:
+    """Money per district, year and location: actual capital payments (D50), yearly
+    depreciation (Y99) and everything else that goes to students."""
+    extra = depreciation.withColumn("location", location_code("location"))
+    columns = ["district_id", "fiscal_year", "location", "subcode", "total"]
+    code, total = F.col("subcode"), F.col("total").cast("double")
+    kinds = [code == "D50", code == "Y99", ~code.isin("D50", "Y99", "X99")]
+    return (matrix.select(*columns).unionByName(extra.select(*columns)).groupBy(*columns[:3])
+            .agg(*[F.coalesce(F.sum(F.when(k, total)), F.lit(0.0)).alias(a) for k, a in zip(kinds, CAPITAL_AMOUNTS)]))
+
+
+def capital_cost_bases(money: DataFrame, enrolment: DataFrame) -> DataFrame:
+    """Every recipient's cost with capital as yearly depreciation (``all_nocd``) and as
+    actual payments (``all_cd``).  ``money``: ``capital_money``."""
+    recipients = weight_recipients(enrolment).select(
+        "enrolment_id", "district_id", "school_year", "school_number", "student_id", "wgt")
+    shares = share_amounts(money, recipients, CAPITAL_AMOUNTS)
+    return shares.select(*CORE_COLUMNS[:5], "other_cost", "actual_cost", "depreciated_expense",
+                         (F.col("other_cost") + F.col("depreciated_expense")).alias("all_nocd"),
+                         (F.col("other_cost") + F.col("actual_cost")).alias("all_cd"))
+
+
+def capital_reconciliation(money: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per district and year: the money of both capital bases and what of it no student got."""
+    other = F.col("other_cost")
+    had = money.groupBy("district_id", "fiscal_year").agg(
+        F.sum(other + F.col("depreciated_expense")).alias("money_nocd"),
+        F.sum(other + F.col("actual_cost")).alias("money_cd"))
+    given = costs.groupBy("district_id", F.col("school_year").alias("fiscal_year")).agg(
+        F.sum("all_nocd").alias("given_nocd"), F.sum("all_cd").alias("given_cd"))
+    both = had.join(given, ["district_id", "fiscal_year"], "left").fillna(0.0, ["given_nocd", "given_cd"])
+    return both.withColumns({f"stranded_{b}": F.col(f"money_{b}") - F.col(f"given_{b}") for b in ("nocd", "cd")})

@@ -41,7 +41,8 @@ def scoped(t: Tables, districts: Sequence[int] | None) -> Tables:
     ids = list(districts)
     scoped_tables = Tables(t.spark, t.root)
     for name in ["districts", "locations", "registry", "payroll", "enrolment", "ledger",
-                 "exclusions", "transport_shares", "audited_funds", "student_services"]:
+                 "exclusions", "transport_shares", "audited_funds", "student_services", "grades",
+                 "local_chart", "depreciation"]:
         scoped_tables._cache[name] = getattr(t, name).where(F.col("district_id").isin(ids))
     return scoped_tables
 
@@ -357,17 +358,19 @@ class StudentStage:
 
 
 def student_stage(t: Tables, matrix: DataFrame, teacher_pay: DataFrame | None,
-                  rules=None, costs_table: str | None = None) -> StudentStage:
+                  rules=None, costs_table: str | None = None,
+                  grades: DataFrame | None = None) -> StudentStage:
     """Spread every subcode of the matrix over eligible enrolments by rule
     and weight, roll up by category and total.  ``teacher_pay``:
     enrolment_id, teacher_pay (null when stage two is not available).
+    ``grades``: course grade points, which one eligibility rule reads.
 
     The rule inputs, the long weights and the costs are each written once
     to the shared working folder and read back: every later step reads
     them several times, and recomputing them would repeat the weighting
     joins and the rule evaluation.  With ``costs_table`` the costs are
     written there (by district and year) as the stage's own table."""
-    rows = materialize(costs.rule_inputs(t.enrolment, t.student_services), "rule-inputs")
+    rows = materialize(costs.rule_inputs(t.enrolment, t.student_services, grades), "rule-inputs")
     weights = materialize(costs.long_weights(rows, matrix, rules or costs.STANDARD_RULES),
                           "eligibility-weights")
     schools = t.enrolment.select("district_id", "school_year", "school_number").distinct()
@@ -407,7 +410,8 @@ def run_student_stage(t: Tables, out: str) -> dict[str, str]:
     costed = read_stage(spark, f"{out}/costed_enrolments")
     pay = costed.select("enrolment_id", F.col("a_wgtc").alias("teacher_pay"))
     c = f"{out}/student_costs"
-    st = student_stage(t, read_stage(spark, f"{out}/spending_matrix"), pay, costs_table=c)
+    st = student_stage(t, read_stage(spark, f"{out}/spending_matrix"), pay, costs_table=c,
+                       grades=t.grades)
     paths = {
         "student_costs": c,
         "allocation_pools": put(t, st.pools, f"{out}/allocation_pools"),

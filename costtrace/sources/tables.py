@@ -68,10 +68,21 @@ SCHEMAS: dict[str, str] = {
         "district_id BIGINT, school_year INT, school_number STRING, student_id BIGINT, "
         "bus_eligible INT, bus_source STRING, meal_count DOUBLE, meal_source STRING"
     ),
+    "grades": (
+        "district_id BIGINT, school_year INT, ss_id STRING, teacher_id BIGINT, core_code STRING, "
+        "gpa_points DOUBLE"
+    ),
+    "local_chart": (
+        "district_id BIGINT, program STRING, description STRING, in_expense INT, subcode STRING"
+    ),
+    "depreciation": (
+        "district_id BIGINT, fiscal_year INT, location STRING, subcode STRING, total DECIMAL(18,2)"
+    ),
 }
 
 # Tables a run can do without: each one only feeds an optional step.
-OPTIONAL = {"exclusions", "transport_shares", "audited_funds", "student_services"}
+OPTIONAL = {"exclusions", "transport_shares", "audited_funds", "student_services", "grades",
+            "local_chart", "depreciation"}
 
 
 def table_path(root: str, name: str) -> str:

@@ -70,29 +70,32 @@ def test_stage_run_reconciles_and_reruns_cleanly(spark, sf001):
     assert costed.count() > 0 and bad.count() == 0
 
 
-def test_course_grades_fall_back_to_gpa(spark):
-    # Made-up enrolments and grade points for the test.
+def test_course_grade_points_fall_back_to_gpa(spark):
+    # Made-up enrolments and grade points for the test; one course code lost its leading zero.
     enrol = spark.createDataFrame(
-        [(1, 2020, "s1", 5, "c1", 3.0), (2, 2020, "s2", 5, "c1", 2.5)],
-        "enrolment_id long, school_year int, ss_id string, teacher_id long, core_code string, "
-        "gpa double")
+        [(1, 7, 2020, "s1", 5, "01234567890", 3.0, "N", 0), (2, 7, 2020, "s2", 5, "01234567890", 2.5, None, None),
+         (3, 8, 2020, "s1", 5, "01234567890", None, "N", 1)],
+        "enrolment_id long, district_id long, school_year int, ss_id string, teacher_id long, core_code string, "
+        "gpa double, ell_status string, chronically_absent int")
     grades = spark.createDataFrame(
-        [(2020, "s1", 5, "c1", 1.0), (2020, "s1", 5, "c1", 2.0), (2019, "s2", 5, "c1", 4.0)],
-        "school_year int, ss_id string, teacher_id long, core_code string, gpa_points double")
-    got = {r.enrolment_id: r.gpa_points for r in costs.course_grades(enrol, grades).collect()}
-    assert got == {1: 1.5, 2: 2.5}
-
-
-def test_chart_conflicts_find_disagreeing_programs(spark, sf001):
-    t = Tables(spark, sf001)
-    # A made-up district chart: program 1205 mapped away from its standard subcode.
-    local = spark.createDataFrame([(1, "1205", "Resource room", 1, "U04"),
-                                   (1, "0050", "Regular", 1, None)],
-                                  "district_id long, program string, description string, "
-                                  "in_expense int, subcode string")
-    used = t.ledger.where("district_id = 1 AND u_program = '1205'").count() > 0
-    got = [r.u_program for r in expense.chart_conflicts(local, t.account_chart, t.ledger).collect()]
-    assert got == (["1205"] if used else [])
+        [(7, 2020, "s1", 5, "1234567890", 1.0), (7, 2020, "s1", 5, "01234567890", 2.0), (7, 2019, "s2", 5, "01234567890", 4.0)],
+        "district_id long, school_year int, ss_id string, teacher_id long, core_code string, gpa_points double")
+    got = {tuple(r) for r in costs.course_grade_points(enrol, grades).collect()}
+    assert got == {(1, 1.5, "course", True), (2, 2.5, "gpa", False), (3, None, None, True)}
+
+
+def test_local_chart_names_only_programs_without_a_standard_category(spark):
+    # Made-up ledger rows and district chart for the test.
+    rows = spark.createDataFrame(
+        [(1, "0050", "program", "F01", "Regular"), (1, "9100", "object", "F99", None), (1, "9200", None, None, "Old"),
+         (2, "9100", "object", "F99", None)],
+        "district_id long, u_program string, default_source string, subcode string, p_desc string")
+    chart = spark.createDataFrame(
+        [(1, "50", "other", 1, "Z01"), (1, "9100", "after-school CLUB", 0, "E18"), (1, "9100", "a", 1, " "), (1, "9200", "new NAME", 1, "")],
+        "district_id long, program string, description string, in_expense int, subcode string")
+    got = {(r.district_id, r.u_program): (r.subcode, r.p_desc, r.change) for r in expense.apply_local_chart(rows, chart).collect()}
+    assert got == {(1, "0050"): ("F01", "Regular", None), (1, "9100"): ("E18", "After-School Club", "subcode"),
+                   (1, "9200"): (None, "New Name", "description"), (2, "9100"): ("F99", None, None)}
 
 
 def test_rerun_leaves_no_old_rows_of_its_districts(spark):
