@@ -1,28 +1,27 @@
-"""Main text of web pages by wrappers: union-free regular expressions inferred per host.
-
-Pages of one host come from one template.  The token streams of some of its pages (tags
-and text slots) are aligned one after the other; where they differ, neighbouring copies of
-the same tokens become a repeated group and what only some pages have becomes optional.
-The wrapper that results has no alternatives, only sequences, `( )+` and `( )?`.  Its text
-slots show in which container the pages hold most of their own text; that container,
-without the boilerplate inside it, is the main text of every page of the host.
+"""Main text of web pages, told from the template that the pages of a host share.
+
+Pages of one host come from a few templates.  A template's slots are its containers: where
+most pages of the host have the same text in a slot, that text belongs to the template, and
+text that varies is the pages' own.  All pages of a host are counted, whatever their layout.
+The article of a page is its own text inside the article or main element, or else inside the
+container that holds most of it, without boilerplate such as menus.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from difflib import SequenceMatcher
+from collections.abc import Collection, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costtrace.llm.corpus import batch, corpus_table
+from costtrace.llm.corpus import batch, corpus_table, map_texts
 from costtrace.sources.sinks import materialize
 
 #: Comments, elements whose content is no markup, tags, and declarations.  An unclosed one ends the page.
@@ -42,6 +41,8 @@ BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|promo|sponsor(?:ed)?|comments?|cookies?|consent|notice|newsletter|"
     r"signup|subscribe|share|social|related|sidebar|menu|breadcrumbs?|nav|navigation|navbar|header|footer|popup|modal)(?:$|[\s_-])", re.I)
 
+TITLE = re.compile(r"<(title|h1)\b[^>]*>(.*?)</\1", re.S | re.I)
+
 
 class Piece(NamedTuple):
     """A tag (`tag`, opening or closing) or a text inside its container (`path`)."""
@@ -75,131 +76,118 @@ def pieces(page: str) -> Iterator[Piece]:
         yield Piece("#", "/".join(stack), page[at:])
 
 
-def is_boilerplate(container: str) -> bool:
-    tag, _, names = container.partition(".")
-    return tag in BOILERPLATE or bool(BOILERPLATE_NAMES.search(names))
+class Block(NamedTuple):
+    """A text between two block tags inside its container; `weight` counts its letters outside links."""
 
+    path: str
+    text: str
+    weight: int
 
-def stream(page: str) -> list[tuple]:
-    """A page's structure: block tags, and a slot with its container for each text."""
-    return [("#", p.path) if p.tag == "#" else (p.tag,) for p in pieces(page)
-            if p.text.strip() or p.tag != "#" and p.tag.lstrip("/") not in INLINE | VOID]
 
+def blocks(page: str) -> Iterator[Block]:
+    """The texts of a page in order.  Letters of the main heading weigh ten times as much as others."""
+    words: list[str] = []
+    path, weight, linked, letter = "", 0, False, 1
+    for p in pieces(page):
+        tag = p.tag.lstrip("/")
+        if tag == "#":
+            path = p.path
+            words.append(html.unescape(p.text))
+            weight += 0 if linked else letter * len(p.text.strip())
+        elif tag == "br":
+            words.append(" ")
+        elif tag == "a":
+            linked = p.tag == "a"
+        elif tag not in INLINE:
+            if text := " ".join("".join(words).split()):
+                yield Block(path, text, weight)
+            words, weight, linked, letter = [], 0, False, 10 if p.tag == "h1" else 1
+    if text := " ".join("".join(words).split()):
+        yield Block(path, text, weight)
+
+
+@lru_cache(1 << 16)
+def is_boilerplate(container: str) -> bool:
+    tag, _, names = container.partition(".")
+    return tag in BOILERPLATE or bool(BOILERPLATE_NAMES.search(names))
 
-def repeated_groups(tokens: list[tuple], longest: int = 12) -> set[tuple]:
-    """Stretches of up to `longest` tokens that directly follow themselves."""
-    return {tuple(tokens[i:i + n]) for n in range(longest, 0, -1) for i in range(len(tokens) - 2 * n + 1)
-            if tokens[i] == tokens[i + n] and tokens[i:i + n] == tokens[i + n:i + 2 * n]}
 
+def without_boilerplate(page: str) -> list[Block]:
+    """The texts outside boilerplate."""
+    return [b for b in blocks(page) if not any(map(is_boilerplate, b.path.split("/")))]
 
-def fold(tokens: list[tuple], groups: list[tuple]) -> list[tuple]:
-    """Replace every run of copies of a known group by the group."""
-    out, i = [], 0
-    while i < len(tokens):
-        group = next((g for g in groups if tuple(tokens[i:i + len(g)]) == g), None)
-        if group is None:
-            out.append(tokens[i])
-            i += 1
-            continue
-        while tuple(tokens[i:i + len(group)]) == group:
-            i += len(group)
-        if not out or out[-1] != ("+", group):
-            out.append(("+", group))
-    return out
-
-
-def infer_wrapper(pages: list[str]) -> list[tuple[tuple, bool]]:
-    """Align pages one by one into a wrapper: its elements, and whether each is optional."""
-    streams = [stream(p) for p in pages]
-    found = set().union(*map(repeated_groups, streams))
-    groups = sorted((g for g in found if not any(o != g and len(g) % len(o) == 0 and o * (len(g) // len(o)) == g for o in found)),
-                    key=lambda g: (g[0][0].startswith("/"), len(g), g))
-    wrapper: list[tuple[tuple, bool]] = []
-    for i, tokens in enumerate(streams):
-        folded, merged = fold(tokens, groups), []
-        for kind, a, b, c, d in SequenceMatcher(None, [w[0] for w in wrapper], folded, autojunk=False).get_opcodes():
-            merged += wrapper[a:b] if kind == "equal" else [(w, True) for w, _ in wrapper[a:b]] + [(t, i > 0) for t in folded[c:d]]
-        wrapper = merged
-    return wrapper
-
-
-def written(wrapper: list[tuple[tuple, bool]]) -> str:
-    """The wrapper as a regular expression over tags, with # for a text."""
-    def one(token: tuple) -> str:
-        return f"({' '.join(map(one, token[1]))})+" if token[0] == "+" else token[0]
-    return " ".join(f"({one(t)})?" if optional else one(t) for t, optional in wrapper)
-
-
-def main_container(wrapper: list[tuple[tuple, bool]], pages: list[str]) -> str | None:
-    """The container of the wrapper's slots that holds the most text of the pages' own.
-
-    An article or main element wins over others.  Text that half of several pages share is the
-    template's.  None if the pages have no text outside boilerplate; the empty name is the page itself.
-    """
-    slots = {t[1] for element, _ in wrapper for t in (element[1] if element[0] == "+" else [element]) if t[0] == "#"}
-    on_pages = Counter(x for page in pages for x in {(p.path, p.text.strip()) for p in pieces(page) if p.text.strip()})
-    weight: Counter[str] = Counter()
-    for (path, text), n in on_pages.items():
-        parts = path.split("/")
-        if path not in slots or any(map(is_boilerplate, parts)) or len(pages) > 3 and 2 * n >= len(pages):
-            continue
-        whole = next((i for i, c in enumerate(parts) if c.partition(".")[0] in ("article", "main")), None)
-        weight["/".join(parts if whole is None else parts[:whole + 1])] += n * len(text) * (1 if whole is None else 1000)
-    return max(sorted(weight), key=weight.__getitem__) if weight else None
 
+@lru_cache(1 << 16)
+def slot(path: str) -> str:
+    """A container's name in all pages of a host: numbers in it, as in post-17, vary by page."""
+    return re.sub(r"\d+", "0", path)
 
-def article(page: str, root: str) -> str:
-    """The blocks inside the container `root` without boilerplate, one a line."""
-    blocks, words = [], []
-    for p in pieces(page):
-        if p.tag != "#":
-            if p.tag == "br":
-                words.append(" ")
-            elif p.tag.lstrip("/") not in INLINE:
-                blocks.append("".join(words))
-                words = []
-        elif (not root or p.path == root or p.path.startswith(root + "/")) and not any(map(is_boilerplate, p.path[len(root):].split("/"))):
-            words.append(html.unescape(p.text))
-    blocks.append("".join(words))
-    return "\n".join(filter(None, (" ".join(b.split()) for b in blocks)))
 
+def text_key(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
-def learn_wrappers(pages: DataFrame, sample_pages: int = 24) -> DataFrame:
-    """(host, wrapper, root) from up to `sample_pages` pages of each host; `pages` has host and html."""
-    turn = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("html"), "html"))
 
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        samples = rows["html"].tolist()
-        wrapper = infer_wrapper(samples)
-        return pd.DataFrame({"host": rows["host"][:1], "wrapper": written(wrapper), "root": [main_container(wrapper, samples)]})
+def article(page: str, template: Collection[int] = ()) -> str:
+    """The main text of a page, one block a line; `template` has the keys of its host's template texts.
 
-    return (pages.where("html is not null and length(trim(html)) > 0").select("host", "html").withColumn("turn", turn)
-            .where(F.col("turn") <= sample_pages).groupBy("host").applyInPandas(learn, "host string, wrapper string, root string"))
+    A page that has only template text keeps it.
+    """
+    found = without_boilerplate(page)
+    own = [b for b in found if text_key(slot(b.path), b.text) not in template] if template else found
+    own = own or found
+    whole = [b for b in own if any(c.partition(".")[0] in ("article", "main") for c in b.path.split("/"))]
+    if not whole:
+        held: Counter[str] = Counter()
+        for b in own:
+            held[b.path] += b.weight
+        root = max(sorted(held), key=held.__getitem__, default="")
+        whole = [b for b in own if not root or b.path == root or b.path.startswith(root + "/")]
+    return "\n".join(b.text for b in whole)
+
+
+def template_texts(pages: DataFrame, least: int = 4) -> DataFrame:
+    """(host, template): keys of the texts that half of a host's pages with their slot have there.
+
+    `pages` has host and text, the page's source.  Pages with the same titles count as one, as
+    they are copies, whose common text is their own; without titles, pages with the same texts
+    do.  A text on fewer than `least` pages is not the template's.
+    """
+    def count(part: pa.RecordBatch) -> pa.RecordBatch:
+        rows = set()
+        for host, page in zip(part.column("host").to_pylist(), part.column("text").to_pylist()):
+            found = without_boilerplate(page)
+            titles = [" ".join(t.split()) for _, t in TITLE.findall(page)]
+            name = text_key(*(titles if any(titles) else [b.text for b in found]))
+            for b in found:
+                at = slot(b.path)
+                rows |= {(host, text_key(at), None, name), (host, text_key(at), text_key(at, b.text), name)}
+        host, at, text, name = zip(*rows) if rows else [()] * 4
+        return batch(host=pa.array(host, pa.string()), slot=pa.array(at, pa.int64()), key=pa.array(text, pa.int64()), page=pa.array(name, pa.int64()))
+
+    seen = (map_texts(pages.where("text is not null").select("host", "text"), count, "host string, slot long, key long, page long", 4 << 20)
+            .distinct().groupBy("host", "slot", "key").agg(F.count("*").alias("n")).where(F.col("n") >= least))
+    seen = materialize(seen, "slots")
+    slots = seen.where("key is null").select("host", "slot", F.col("n").alias("pages"))
+    return (seen.where("key is not null").join(slots, ["host", "slot"]).where("2 * n >= pages")
+            .groupBy("host").agg(F.collect_set("key").alias("template")))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """(row, text): the main text of every page; `pages` has url and html, `row` holds all its columns.
 
-    A page without the container its host's wrapper names is taken by itself, as are the pages
-    of a null or malformed url, which share the empty host.  A null or empty page has the empty text.
+    A null or empty page has the empty text.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    rows = pages.select(host.alias("host"), "html", F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"))
-    roots = materialize(learn_wrappers(rows), "wrappers").select("host", "root")
-
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            texts = []
-            for page, root in zip(part.column("html").to_pylist(), part.column("root").to_pylist()):
-                text = article(page, root) if page and root is not None else ""
-                if page and not text:
-                    own = main_container(infer_wrapper([page]), [page])
-                    text = "" if own is None else article(page, own)
-                texts.append(text)
-            yield batch(row=part.column("row"), text=pa.array(texts, pa.string()))
-
-    return (rows.join(roots, "host", "left").select("row", "html", "root")
-            .mapInArrow(extract, f"row {rows.schema['row'].dataType.simpleString()}, text string"))
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    rows = pages.select(host.alias("host"), F.col("html").alias("text"), F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"))
+    templates = materialize(template_texts(rows), "templates")
+
+    def extract(part: pa.RecordBatch) -> pa.RecordBatch:
+        found = [article(page or "", frozenset(template or ()))
+                 for page, template in zip(part.column("text").to_pylist(), part.column("template").to_pylist())]
+        return batch(row=part.column("row"), text=pa.array(found, pa.string()))
+
+    return map_texts(rows.join(templates, "host", "left").select("row", "text", "template"), extract,
+                     f"row {rows.schema['row'].dataType.simpleString()}, text string", 4 << 20)
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:

@@ -187,6 +187,19 @@ def test_pages(spark):
     assert (got[10], got[11], got[12], got[13]) == ("", "", "lone text", "plain < text")
 
 
+def articles(spark, rows):
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    got = page_wrappers.extract_articles(pages).select("row.page_id", "text").collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_template_text_inside_articles_is_left_out(spark):
+    # Invented pages.  The copies of one page don't make its text the template's.
+    page = "<title>{0}</title><article id=post-{0}><p>Story <i>number</i> {0}.<div class=x7>Tell all your friends about this</div></article>"
+    assert articles(spark, [("http://a.example/", page.format(i)) for i in [*range(6), *[6] * 9]]) == [
+        f"Story number {i}." for i in [*range(6), *[6] * 9]]
+
+
 @pytest.fixture(scope="module")
 def corpus(sf01):
     return sf01
