@@ -4,7 +4,7 @@ Pages of one host come from a few templates.  A template's slots are its contain
 most pages of the host have the same text in a slot, that text belongs to the template, and
 text that varies is the pages' own.  All pages of a host are counted, whatever their layout.
 The article of a page is its own text inside the article or main element, or else inside the
-container that holds most of it, without boilerplate such as menus.
+deepest container that holds nearly all of it, without boilerplate such as menus.
 """
 
 from __future__ import annotations
@@ -112,6 +112,24 @@ def is_boilerplate(container: str) -> bool:
     return tag in BOILERPLATE or bool(BOILERPLATE_NAMES.search(names))
 
 
+def containers(path: str) -> list[str]:
+    """The paths of all containers around a text, from the page itself (the empty path) inwards."""
+    parts = path.split("/") if path else []
+    return ["/".join(parts[:i]) for i in range(len(parts) + 1)]
+
+
+def held_weight(found: list[Block]) -> Counter[str]:
+    """The weight of the texts in each container, those of inner containers included."""
+    direct: Counter[str] = Counter()
+    for b in found:
+        direct[b.path] += b.weight
+    held: Counter[str] = Counter()
+    for path, weight in direct.items():
+        for around in containers(path):
+            held[around] += weight
+    return held
+
+
 def without_boilerplate(page: str) -> list[Block]:
     """The texts outside boilerplate."""
     return [b for b in blocks(page) if not any(map(is_boilerplate, b.path.split("/")))]
@@ -137,10 +155,8 @@ def article(page: str, template: Collection[int] = ()) -> str:
     own = own or found
     whole = [b for b in own if any(c.partition(".")[0] in ("article", "main") for c in b.path.split("/"))]
     if not whole:
-        held: Counter[str] = Counter()
-        for b in own:
-            held[b.path] += b.weight
-        root = max(sorted(held), key=held.__getitem__, default="")
+        held = held_weight(own)
+        root = max((c for c, weight in held.items() if 100 * weight >= 99 * held[""]), key=len, default="") if held[""] else ""
         whole = [b for b in own if not root or b.path == root or b.path.startswith(root + "/")]
     return "\n".join(b.text for b in whole)
 

@@ -200,6 +200,15 @@ def test_template_text_inside_articles_is_left_out(spark):
         f"Story number {i}." for i in [*range(6), *[6] * 9]]
 
 
+def test_every_part_of_an_article_is_kept(spark):
+    # Invented pages without an article element.
+    parts = "<body><div class=post><h1>Title</h1><div class=intro>Intro.</div><div class=body>{}</div></div><div class=more><a>Read on</a></div>"
+    sections = "<body><section id=a>First part</section><section id=b>The second part</section>"
+    two = "<body><article class=a>One</article><article class=b>Two, longer</article><div>Elsewhere</div>"
+    assert articles(spark, [("http://a.example", parts.format("Long text. " * 30)), ("http://b.example", sections), ("http://c.example", two)]) == [
+        "Title\nIntro.\n" + ("Long text. " * 30).strip(), "First part\nThe second part", "One\nTwo, longer"]
+
+
 @pytest.fixture(scope="module")
 def corpus(sf01):
     return sf01
