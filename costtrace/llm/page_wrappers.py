@@ -191,11 +191,12 @@ def template_texts(pages: DataFrame, least: int = 4) -> DataFrame:
 def extract_articles(pages: DataFrame) -> DataFrame:
     """(row, text): the main text of every page; `pages` has url and html, `row` holds all its columns.
 
-    A null or empty page has the empty text.
+    Pages of a null or malformed url have no host in common, so each is taken by itself.  A null
+    or empty page has the empty text.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select(host.alias("host"), F.col("html").alias("text"), F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"))
-    templates = materialize(template_texts(rows), "templates")
+    templates = materialize(template_texts(rows.where("host <> ''")), "templates")
 
     def extract(part: pa.RecordBatch) -> pa.RecordBatch:
         found = [article(page or "", frozenset(template or ()))

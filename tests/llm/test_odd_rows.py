@@ -209,6 +209,15 @@ def test_every_part_of_an_article_is_kept(spark):
         "Title\nIntro.\n" + ("Long text. " * 30).strip(), "First part\nThe second part", "One\nTwo, longer"]
 
 
+def test_rare_layouts_and_pages_without_host(spark):
+    # Invented pages: one of 60 has another layout, and those without host share a line by chance.
+    usual, rare = "<div class=a>Text {}</div><div class=b>Times {}</div>", "<div class=a>Tags</div><div class=text>A rare story, and long</div>"
+    rows = [("http://a.example", usual.format(f"{i} " * 20, i)) for i in range(60)] + [("http://a.example", rare)]
+    assert articles(spark, rows)[-1] == "Tags\nA rare story, and long"
+    alone = [(url, f"<p>Same line<p>Other {i}") for i, url in enumerate([None, "nonsense", "", None, "x", "y"])]
+    assert articles(spark, alone) == [f"Same line\nOther {i}" for i in range(6)]
+
+
 @pytest.fixture(scope="module")
 def corpus(sf01):
     return sf01
