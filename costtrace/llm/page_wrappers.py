@@ -35,11 +35,11 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr tbody thead caption figcaption pre blockquote".split())
 
-#: Elements that never hold the article, and words in class, id or role that say so.
+#: Elements that never hold the article, and names in class, id or role that say so.
 BOILERPLATE = frozenset("nav footer aside form head header menu dialog button select".split())
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|promo|sponsor(?:ed)?|comments?|cookies?|consent|notice|newsletter|"
-    r"signup|subscribe|share|social|related|sidebar|menu|breadcrumbs?|nav|navigation|navbar|header|footer|popup|modal)(?:$|[\s_-])", re.I)
+BOILERPLATE_NAMES = frozenset(
+    "ad ads advert adverts advertisement banner promo sponsor sponsored comment comments cookie cookies consent notice newsletter "
+    "signup subscribe share social related sidebar menu breadcrumb breadcrumbs nav navigation navbar header footer popup modal".split())
 
 TITLE = re.compile(r"<(title|h1)\b[^>]*>(.*?)</\1", re.S | re.I)
 
@@ -109,7 +109,7 @@ def blocks(page: str) -> Iterator[Block]:
 @lru_cache(1 << 16)
 def is_boilerplate(container: str) -> bool:
     tag, _, names = container.partition(".")
-    return tag in BOILERPLATE or bool(BOILERPLATE_NAMES.search(names))
+    return tag in BOILERPLATE or tag not in ("html", "body") and not BOILERPLATE_NAMES.isdisjoint(names.lower().split())
 
 
 def containers(path: str) -> list[str]:
@@ -131,8 +131,12 @@ def held_weight(found: list[Block]) -> Counter[str]:
 
 
 def without_boilerplate(page: str) -> list[Block]:
-    """The texts outside boilerplate."""
-    return [b for b in blocks(page) if not any(map(is_boilerplate, b.path.split("/")))]
+    """The texts outside boilerplate.  A container with most of the page's text is none, whatever its name."""
+    found = list(blocks(page))
+    held = held_weight(found)
+    out = {path for path in {b.path for b in found}
+           if any(is_boilerplate(c.rpartition("/")[2]) and 2 * held[c] <= held[""] for c in containers(path))}
+    return [b for b in found if b.path not in out]
 
 
 @lru_cache(1 << 16)

@@ -218,6 +218,13 @@ def test_rare_layouts_and_pages_without_host(spark):
     assert articles(spark, alone) == [f"Same line\nOther {i}" for i in range(6)]
 
 
+def test_names_of_enclosing_elements_hide_no_article(spark):
+    # Invented pages.
+    pages = ["<body class='single no-sidebar'><p>Text</body>", "<body class=sidebar><p>Text</body>", "<div class='content with-sidebar'><p>Text</div>",
+             "<form class=sidebar><div><p>Text</div></form><div class=menu>Go</div>"]
+    assert articles(spark, [(f"http://{i}.example", p) for i, p in enumerate(pages)]) == ["Text"] * 4
+
+
 @pytest.fixture(scope="module")
 def corpus(sf01):
     return sf01
