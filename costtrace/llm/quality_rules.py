@@ -3,8 +3,8 @@
 Two histograms of every document are compared with references measured over
 the whole corpus, one pair per language: the shares of character classes, and
 the shares of the language's common words.  The Jensen-Shannon distance to the
-nearest reference tells prose from shouting, symbol noise and word salad,
-whatever language a document claims to be in.
+nearest reference tells prose from shouting, symbol noise and word salad.
+Documents in a language without a reference are judged by the counts alone.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costtrace.llm.corpus import batch, corpus_table, map_texts, whole_row
+from costtrace.llm.language_id import IS_LETTER, N_SCRIPTS, SCRIPT
 from costtrace.llm.textarrays import IS_SPACE, Words, mix, per_text, stretches
 
 SYMBOLS = b"#*$%&|<>"
@@ -40,6 +42,7 @@ class Limits:
     max_repeated_percent: largest share of words inside repeated 3-word windows.
     common_share: share of a language's words from which a word counts as common.
     min_reference_words: a language needs as many words to serve as reference.
+    script_share: share of a language's letters from which a script counts as its own.
     max_class_distance, max_word_distance: largest Jensen-Shannon distances (0 to 1).
     min_characters, min_histogram_words: shorter documents have histograms too
     coarse to judge, so the distances don't reject them.
@@ -49,6 +52,7 @@ class Limits:
     max_repeated_percent: int = 50
     common_share: float = 0.002
     min_reference_words: int = 2_000
+    script_share: float = 0.1
     max_class_distance: float = 0.27
     max_word_distance: float = 0.45
     min_characters: int = 200
@@ -62,13 +66,20 @@ def class_counts(words: Words) -> np.ndarray:
     return np.bincount(text * 8 + CHARACTER_CLASS[words.raw], minlength=8 * n).reshape(n, 8)[:, :N_CLASSES]
 
 
+def script_counts(words: Words) -> np.ndarray:
+    """Letters of each script per text."""
+    n, letter = len(words.count), IS_LETTER[words.raw]
+    text = np.repeat(np.arange(n), np.diff(words.bounds))[letter]
+    return np.bincount(text * N_SCRIPTS + SCRIPT[words.raw[letter]], minlength=N_SCRIPTS * n).reshape(n, N_SCRIPTS)
+
+
 def _by_language(texts: pa.RecordBatch) -> tuple[list[str], np.ndarray]:
     coded = texts.column("lang").dictionary_encode()
     return coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
 
 
 def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str, dict]:
-    """{language: class shares, common words' hashes and their shares} over all documents.
+    """{language: class shares, scripts, common words' hashes and their shares} over all documents.
 
     `docs` has text and lang.  A first pass finds the words that may be common: each
     slice reports the words with half the share asked for, so a common word is missed
@@ -105,7 +116,7 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str,
 
     def exact(texts: pa.RecordBatch) -> pa.RecordBatch:
         words, (names, lang) = Words(texts.column("text")), _by_language(texts)
-        classes = class_counts(words)
+        classes = np.hstack((class_counts(words), script_counts(words)))
         out = []
         for i, name in enumerate(names):
             if name in common:
@@ -116,15 +127,17 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str,
         return batch(lang=pa.array([o[0] for o in out], pa.string()), slot=pa.array([o[1] for o in out], pa.int32()),
                      n=pa.array([o[2] for o in out], pa.int64()))
 
-    counted = {k: np.zeros(N_CLASSES + len(v)) for k, v in common.items()}
+    counted = {k: np.zeros(N_CLASSES + N_SCRIPTS + len(v)) for k, v in common.items()}
     for r in (map_texts(docs, exact, "lang string, slot int, n long", 1 << 20)
               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).collect()):
         counted[r.lang][r.slot] = r.n
     references = {}
     for k, v in sorted(counted.items()):
-        share = v[N_CLASSES:] / totals[k]
+        classes, scripts, counts = np.split(v, (N_CLASSES, N_CLASSES + N_SCRIPTS))
+        share = counts / totals[k]
         often = share >= limits.common_share
-        references[k] = {"classes": v[:N_CLASSES] / v[:N_CLASSES].sum(), "words": common[k][often],
+        references[k] = {"classes": classes / classes.sum(), "words": common[k][often],
+                         "scripts": scripts >= limits.script_share * max(scripts.sum(), 1),
                          "shares": np.append(share[often], max(0.0, 1 - share[often].sum()))}
     return references
 
@@ -178,10 +191,14 @@ def judge(docs: DataFrame, references: dict[str, dict], limits: Limits = Limits(
     """(row, the counts, distances and verdicts) of every document.
 
     `row` holds the input's columns.  A null text counts as empty, and a document
-    without words fails.  Repeated rows are judged alike, each for itself.  Without
-    references, and in documents too short for a histogram, the distances are null
-    and only the counts decide.
+    without words fails.  Repeated rows are judged alike, each for itself.  `docs` may
+    have lang.  The distances are null and only the counts decide in documents too short
+    for a histogram, in those whose lang has no reference, and in those without lang whose
+    letters are of a script that no reference has.
     """
+    scripts = np.logical_or.reduce([r["scripts"] for r in references.values()] or [np.zeros(N_SCRIPTS, bool)])
+    languages = pa.array(list(references), pa.string())
+
     def work(texts: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(texts.column("text"))
         n = words.count
@@ -201,6 +218,9 @@ def judge(docs: DataFrame, references: dict[str, dict], limits: Limits = Limits(
             both = np.stack((by_class + by_word, by_class, by_word))
             best = np.where(both[0] < best[0], both, best)
         judged = np.isfinite(best[0]) & (length >= limits.min_characters) & (n >= limits.min_histogram_words)
+        letters, lang = script_counts(words), texts.column("lang")
+        known_script = scripts[letters.argmax(axis=1)] | (letters.sum(axis=1) == 0)
+        judged &= np.where(lang.is_null(), known_script, pc.is_in(lang, value_set=languages))
         far = judged & ((best[1] > limits.max_class_distance) | (best[2] > limits.max_word_distance))
         return batch(row=texts.column("row"), n_words=n,
                      word_chars=per_text(characters & ~IS_SPACE[words.raw], words.bounds),
@@ -210,7 +230,8 @@ def judge(docs: DataFrame, references: dict[str, dict], limits: Limits = Limits(
                      class_distance=pa.array(best[1], mask=~judged), word_distance=pa.array(best[2], mask=~judged))
 
     rows = whole_row(docs)
-    return map_texts(rows, work, f"row {rows.schema['row'].dataType.simpleString()}, n_words long, word_chars long, "
+    lang = F.col("row.lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    return map_texts(rows.withColumn("lang", lang), work, f"row {rows.schema['row'].dataType.simpleString()}, n_words long, word_chars long, "
                                  "n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
                                  "kept boolean, class_distance double, word_distance double")
 
@@ -218,5 +239,5 @@ def judge(docs: DataFrame, references: dict[str, dict], limits: Limits = Limits(
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which documents of the corpus read like prose, with the counts behind each verdict."""
     docs = corpus_table(spark, root, "documents")
-    judged = judge(docs.select("doc_id", "text"), language_references(docs))
+    judged = judge(docs.select("doc_id", "text", "lang"), language_references(docs))
     return judged.select("row.doc_id", *[c for c in judged.columns if c != "row"])

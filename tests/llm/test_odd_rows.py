@@ -141,6 +141,20 @@ def test_quality_rules_by_hand(docs, spark):
         assert (r.n_words, r.n_repeat_words) == (len(w), len(held))
 
 
+def test_languages_without_reference_are_judged_by_counts(spark):
+    # Invented words in Latin and Cyrillic letters, and invented noise.
+    rng = random.Random(6)
+    latin, cyrillic = (["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(25)]
+                       for letters in ("abcdefghijklmnop", "абвгдежзиклмнопрст"))
+    rows = [(i, " ".join(rng.choices(latin, k=100)), "la") for i in range(40)]
+    rows += [(50, " ".join(rng.choices(cyrillic, k=100)), "ru"), (51, " ".join(rng.choices(cyrillic, k=100)), None),
+             (52, " ".join(made_up_text(rng, 1) + "xyz" for _ in range(100)), "rare"),
+             (60, " ".join(rng.choices(latin, k=100)).upper(), None), (61, " ".join(rng.choices(cyrillic, k=100)), "la")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality_rules.judge(docs, quality_rules.language_references(docs))
+    assert {r.doc_id for r in judged.where("not kept").select("row.doc_id").collect()} == {60, 61}
+
+
 def test_personal_data_spans(docs, spark):
     # Addresses and numbers made up for this test.
     text = "Mail é jo.d@ex-1.org, +1 (202) 555-0143; host 10.0.0.7 not 300.1.1.1; 4111 1111 1111 1111 or 4111111111111112."
