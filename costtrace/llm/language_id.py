@@ -87,7 +87,7 @@ def viterbi(scores: np.ndarray, first: np.ndarray, switch: float) -> np.ndarray:
     begin, count = first[:-1][order], count[order]
     alive = np.searchsorted(-count, -np.arange(1, (count[0] if len(count) else 0) + 1), side="right")
     stay = np.zeros(scores.shape, bool)
-    leap = np.zeros(len(scores), np.int8)
+    leap = np.zeros(len(scores), np.int16)
     total = np.zeros((len(count), scores.shape[1]), scores.dtype)
     for step, n in enumerate(alive.tolist()):
         at, now = begin[:n] + step, total[:n]
@@ -96,7 +96,7 @@ def viterbi(scores: np.ndarray, first: np.ndarray, switch: float) -> np.ndarray:
         kept = now >= top
         stay[at], leap[at] = kept, best
         total[:n] = np.where(kept, now, top) - top + scores[at]  # differences only, so nothing overflows
-    path, current = np.zeros(len(scores), np.int8), total.argmax(axis=1)
+    path, current = np.zeros(len(scores), np.int16), total.argmax(axis=1)
     for step in range(len(alive) - 1, -1, -1):
         n = alive[step]
         last = count[:n] - 1 == step
@@ -131,7 +131,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             leads = np.maximum.reduceat(np.where(letter, words.raw, 0), words.start)
             allowed = model.scripts.T[SCRIPT[leads]]
             scores[~allowed & allowed.any(axis=1)[:, None]] -= 1000
-        path = viterbi(scores, words.first, model.switch) if size else np.zeros(len(words.hash), np.int8)
+        path = viterbi(scores, words.first, model.switch) if size else np.zeros(len(words.hash), np.int16)
         weight = np.bincount(words.doc * (size + 1) + path, letters, n * (size + 1)).reshape(n, size + 1)
         total = weight.sum(axis=1)
         spoken = per_text(letter & (words.raw < 128), words.bounds) > 0

@@ -257,6 +257,12 @@ def test_languages_of_held_out_documents(spark, corpus, docs):
     assert {r.language for r in untaught.select("language").collect()} == {"und"}
 
 
+def test_more_than_128_languages():
+    scores = np.zeros((6, 300), np.float32)
+    scores[[0, 1, 2], 299] = scores[[3, 4, 5], 140] = 50
+    assert language_id.viterbi(scores, np.array([0, 6]), 12.0).tolist() == [299] * 3 + [140] * 3
+
+
 def test_quality_of_held_out_documents(spark, corpus, docs):
     truth = spark.read.parquet(f"{corpus}/labels.parquet").select("doc_id", "quality")
     seen = quality_classifier.document_quality(spark, corpus).where("held_out").join(truth, "doc_id")
