@@ -239,12 +239,13 @@ def count_links(similarity: float) -> Callable[[Iterable[pa.RecordBatch]], Itera
 
 
 def similarity_classes(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
-    """(doc_id, key, class_id, n_links) of every row of `docs`, which has doc_id and text.
+    """(doc_id, key, component, class_id, n_links) of every row of `docs`, which has doc_id and text.
 
     class_id is the smallest doc_id among the documents that links tie together, n_links
     the number of other documents at least `like.similarity` alike, copies included.  A null
     text or one without words resembles nothing and is a class of its own.  Repeated rows are
-    copies of each other.  `key` is `row_key()` of the row.
+    copies of each other.  `key` is `row_key()` of the row.  `component` tells classes apart
+    even where unrelated texts share a doc_id.
     """
     docs = docs.select("doc_id", "text", row_key().alias("key"))
     total = like.bands * like.rows
@@ -291,19 +292,19 @@ def similarity_classes(docs: DataFrame, like: Likeness = Likeness()) -> DataFram
                      (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links")))
     smallest = named.groupBy("component").agg(F.min("least").alias("class_id"))
     return (rows.select("doc_id", "key", "node")
-            .join(named.join(smallest, "component").select("node", "class_id", "n_links"), "node", "left")
-            .select("doc_id", "key", F.coalesce("class_id", "doc_id").alias("class_id"),
+            .join(named.join(smallest, "component").select("node", "component", "class_id", "n_links"), "node", "left")
+            .select("doc_id", "key", F.coalesce("component", "key").alias("component"), F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def one_of_each_class(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """The rows of `docs` without near duplicates: of each class the smallest doc_id stays.
 
-    Rows that no doc_id names their class by all stay.  All columns are kept.
+    Rows without doc_id stay only where their class has no other.  All columns are kept.
     """
     classes = similarity_classes(docs, like)
-    kept = classes.groupBy(F.coalesce("class_id", "key").alias("class"), F.col("class_id").isNull().alias("nameless")).agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("best")).select(F.col("best.key").alias("key"))
+    kept = (classes.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("best"))
+            .select(F.col("best.key").alias("key")))
     rows = docs.select(row_key().alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return rows.join(kept.distinct(), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 

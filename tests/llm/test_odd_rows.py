@@ -66,6 +66,13 @@ def test_one_document_of_each_class_stays(docs):
     assert not {20, 21, 22, 23, 66} & set(ids) and {0, 1, 40, 60, 61, 62, 65} <= set(ids)
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    rng = random.Random(4)
+    rows = [(1, made_up_text(rng, 80)), (1, made_up_text(rng, 80)), (2, made_up_text(rng, 80))]
+    kept = near_duplicates.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted(rows)
+
+
 def test_split_buckets_and_cells_lose_no_link(spark):
     rng = random.Random(8)
     base = made_up_text(rng, 200).split()
