@@ -48,7 +48,7 @@ def score_limits(query: np.ndarray, centres: np.ndarray, radii: np.ndarray, long
 class CoverTree:
     """A block of candidates below nodes whose covering radii shrink level by level."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, v: np.ndarray, longest: float, fan_out: int = 16, leaf_rows: int = 64):
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, v: np.ndarray, longest: float, leaf_rows: int, fan_out: int = 16):
         self.longest, points, order = longest, augmented(v, longest), []
         self.children, self.rows, centres, radii, open_nodes = [], [], [], [], [(np.arange(len(v)), None)]
         while open_nodes:
@@ -119,15 +119,18 @@ class CoverTree:
 class Candidates:
     """Candidates dealt over the upper nodes of a cover tree, in blocks of bounded size."""
 
-    def __init__(self, vectors: DataFrame, block_bytes: int = 32 << 20, sample_rows: int = 1024):
+    def __init__(self, vectors: DataFrame, block_bytes: int, leaf_rows: int, sample_rows: int = 1024):
+        self.leaf_rows = leaf_rows
         norm = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
         self.longest, width, count = vectors.agg(F.max(norm), F.max(F.size("v")), F.count("*")).first()
         self.width = width or 0
         sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
         self.sample = (sample.column("id").to_numpy(), np.array(sample.column("label").to_pylist(), object),
                        list_rows(sample.column("v").combine_chunks(), self.width, np.int64))
-        block_rows = max(1, block_bytes // (32 * (self.width + 1)))
-        wanted = max(-(-count // block_rows), vectors.sparkSession.sparkContext.defaultParallelism)
+        # Blocks fit a task's memory, and there is at least one for each core.
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        block_rows = max(1, min(block_bytes // (32 * (self.width + 1)), -(-count // cores)))
+        wanted = -(-count // block_rows)
         self.centres = np.unique(augmented(self.sample[2][:wanted], self.longest or 0), axis=0)
         if not count:
             return
@@ -189,11 +192,11 @@ class Candidates:
 
         `queries` has id, label, v and windows (positive_id, positive_score, low, high).
         """
-        longest, width = self.longest, self.width
+        longest, width, leaf_rows = self.longest, self.width, self.leaf_rows
         blocks = int(self.first[-1])
         dealt = (self.dealt.withColumn("windows", F.lit(None).cast(WINDOWS)).withColumn("asks", F.lit(False))
                  .unionByName(self._visits(queries, same, k).withColumn("asks", F.lit(True)))
-                 .repartition(blocks, "block").sortWithinPartitions("block", "asks"))
+                 .repartitionById(blocks, "block").sortWithinPartitions("block", "asks"))
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block, held, tree = None, [], None
@@ -211,7 +214,7 @@ class Candidates:
                         held.append((ids, labels, v))
                         continue
                     if tree is None:
-                        tree = CoverTree(*(np.concatenate(x) for x in zip(*held)), longest)
+                        tree = CoverTree(*(np.concatenate(x) for x in zip(*held)), longest, leaf_rows)
                         held = []
                     found = [(own, w["positive_id"], w["positive_score"], i, score)
                              for own, label, query, windows in zip(ids.tolist(), labels, v, piece.column("windows").to_pylist())
@@ -238,16 +241,16 @@ def labelled_vectors(table: DataFrame, identity: str, label: str, vector: str, s
 
 
 def mine(vectors: DataFrame, anchors: DataFrame, n_positives: int = 5, n_negatives: int = 10, low: int = 30, high: int = 90,
-         block_bytes: int = 32 << 20) -> DataFrame:
+         block_bytes: int = 32 << 20, leaf_rows: int = 1024) -> DataFrame:
     """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score).
 
     An anchor's positives are its `n_positives` best other rows of the same label.  For each, the negatives are the
     `n_negatives` best rows of another label that score at least `low` and at most `high` per cent of the positive.
     Ties go to the smaller id; where there are fewer, all are returned.  Both tables have the columns of
-    `labelled_vectors`.  Shorter vectors count as filled up with zeros.  Empty tables give no rows.
+    `labelled_vectors`.  `leaf_rows` candidates are measured at once; fewer suit vectors that lie in tight clusters.  Shorter vectors count as filled up with zeros.  Empty tables give no rows.
     """
     vectors, anchors = materialize(vectors, "candidates"), materialize(anchors, "anchors")
-    candidates = Candidates(vectors, block_bytes)
+    candidates = Candidates(vectors, block_bytes, leaf_rows)
     if not candidates.width or anchors.isEmpty():
         return vectors.sparkSession.createDataFrame([], "anchor_id long, positive_id long, rank int, negative_id long, "
                                                         "positive_score long, negative_score long")

@@ -51,14 +51,14 @@ def test_codes_without_vectors(spark):
     assert coded.count() == 0 and entries == []
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 25, 4096])
-def test_hard_negatives_match_brute_force(spark, block_bytes):
+@pytest.mark.parametrize("block_bytes, leaf_rows", [(1 << 25, 8), (8192, 1024)])
+def test_hard_negatives_match_brute_force(spark, block_bytes, leaf_rows):
     rng = np.random.default_rng(12)
     centre = rng.integers(-40, 60, (4, 6))
     rows = [(i, str(i % 4), (centre[i % 4 if i % 3 else 0] + rng.integers(-25, 25, 6)).tolist()) for i in range(400)]
     rows += [(i, "0", rows[8][2]) for i in range(400, 520)] + [(600, "alone", [5] * 6), (601, "1", []), (602, "2", [9]), (603, "2", [2**40] * 6)]
     table = spark.createDataFrame(rows, "id long, label string, v array<long>")
-    got = hard_negatives.mine(table, table.where("id % 20 = 0"), 3, 4, block_bytes=block_bytes)
+    got = hard_negatives.mine(table, table.where("id % 20 = 0"), 3, 4, block_bytes=block_bytes, leaf_rows=leaf_rows)
     wide = {i: (label, [*v, *[0] * (6 - len(v))]) for i, label, v in rows}
     expected = set()
     for a in (i for i in wide if i % 20 == 0):
