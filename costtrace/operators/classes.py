@@ -149,13 +149,11 @@ def repeated_enrolments(enrolment: DataFrame) -> DataFrame:
 
 def class_size_profile(enrolment: DataFrame, locations: DataFrame) -> DataFrame:
     """Class sizes per district, year and school level ('Unmapped' when the
-    school is not in the crosswalk); ``small`` counts classes under 10 rows."""
+    school is not in the crosswalk); ``small`` counts classes under 10 rows.
+    A class belongs to the district, year and school of its smallest row."""
     classes = enrolment.groupBy("class_id").agg(
         F.count(F.lit(1)).alias("size"),
-        F.min("district_id").alias("district_id"),
-        F.min("school_year").alias("school_year"),
-        F.min_by("school_number", F.struct("district_id", "school_year", "school_number"))
-        .alias("school_number"))
+        F.min(F.struct("district_id", "school_year", "school_number")).alias("of")).select("size", "of.*")
     levels = locations.select("district_id", F.col("location").alias("school_number"),
                               "level").distinct()
     levels = levels.groupBy("district_id", "school_number").agg(F.min("level").alias("level"))

@@ -582,22 +582,18 @@ def transport_split(transport: DataFrame, shares: DataFrame) -> DataFrame:
                     amount.cast("decimal(18,2)").alias("total"))
 
 
-def spending_matrix(categorised: DataFrame, shares: DataFrame,
-                    transport: Column | None = None) -> DataFrame:
+def spending_matrix(categorised: DataFrame, shares: DataFrame) -> DataFrame:
     """Totals per district, year, location and subcode without teacher pay
-    (P99), with transportation money replaced by its split.
+    (P99), with all transportation money (T01) replaced by its split.
 
     ``categorised``: rows with district_id, fiscal_year, u_location,
-    subcode, total.  ``transport`` selects the rows whose money is split
-    (default: subcode T01).
+    subcode, total.
     """
     rows = categorised.withColumn("location", F.col("u_location"))
-    t = F.col("subcode") == "T01" if transport is None else transport
-    rows = rows.withColumn("__t", F.coalesce(t, F.lit(False)))
-    moving = (rows.where("__t").groupBy("district_id", "fiscal_year", "location")
+    moving = (rows.where("subcode = 'T01'").groupBy("district_id", "fiscal_year", "location")
               .agg(F.sum("total").alias("total")))
     split = transport_split(moving, shares)
-    rest = rows.where(~F.col("__t") & (F.col("subcode") != "P99")).select(
+    rest = rows.where("subcode NOT IN ('T01', 'P99')").select(
         "district_id", "fiscal_year", "location", "subcode", "total")
     return (rest.unionByName(split)
             .groupBy("district_id", "fiscal_year", "location", "subcode")

@@ -173,3 +173,26 @@ def override_matches(matches: DataFrame, drop: DataFrame | None = None,
              else F.lit(None).cast("string")).alias("employee_name"))
         out = out.unionByName(manual)
     return out
+
+
+def correct_matches(matches: DataFrame, manual: DataFrame, teachers: DataFrame) -> DataFrame:
+    """The name matches after an analyst's corrections.
+
+    ``manual``: known pairs (district_id, school_year, teacher_id, employee_id).  An employee with
+    known teachers in a year is linked to no other teacher that year, and known pairs are added
+    where the teacher is one of ``teachers``.  Added pairs are marked as in ``override_matches``."""
+    keys = ["district_id", "school_year", "teacher_id", "employee_id"]
+    known = manual.select(*keys).where("teacher_id IS NOT NULL AND employee_id IS NOT NULL").distinct()
+    wrong = (matches.join(known, ["district_id", "school_year", "employee_id"], "left_semi")
+             .join(known, keys, "left_anti"))
+    return override_matches(matches, wrong, known.join(teachers, keys[:3], "left_semi"))
+
+
+def match_origins(matches: DataFrame, teachers: DataFrame, names: DataFrame) -> DataFrame:
+    """Every teacher-year with its employees and where each link comes from: 'name' or
+    'manual'.  A teacher-year without a link keeps one row, 'unmatched'."""
+    origin = F.when(F.col("employee_id").isNull(), "unmatched").when(F.col("pass") == 0, "manual").otherwise("name")
+    return (teachers.join(matches.drop("employee_name"), ["district_id", "school_year", "teacher_id"], "left")
+            .join(names.select("district_id", "employee_id", F.col("canonical_name").alias("employee_name")),
+                  ["district_id", "employee_id"], "left")
+            .select("district_id", "school_year", "teacher_id", "employee_id", "employee_name", origin.alias("origin")))

@@ -149,10 +149,10 @@ FROM enrolment WHERE student_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
 
 CLASS_SIZE_PROFILE_SQL = """
 WITH c AS (
-  SELECT class_id, count(*) AS size, min(district_id) AS district_id,
-         min(school_year) AS school_year,
-         arg_min(school_number, (district_id, school_year, school_number)) AS school_number
-  FROM enrolment GROUP BY class_id
+  SELECT size, r.district_id, r.school_year, r.school_number
+  FROM (SELECT count(*) AS size, min({'district_id': district_id, 'school_year': school_year,
+                                      'school_number': school_number}) AS r
+        FROM enrolment GROUP BY class_id)
 ), l AS (
   SELECT district_id, location AS school_number, min(level) AS level FROM locations GROUP BY ALL
 )

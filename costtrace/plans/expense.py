@@ -132,11 +132,15 @@ a AS (
 SELECT *, CAST(audited_total - ledger_amount AS DECIMAL(18,2)) AS adjustment FROM a
 """
 
-_TRANSPORT_SQL = f"""
+_TRANSPORT_MONEY_SQL = f"""
 t AS (
   SELECT district_id, fiscal_year, {pad('u_location', 3)} AS location, sum(total) AS total
   FROM ledger WHERE u_function BETWEEN 2700 AND 2799 GROUP BY ALL
-), s AS (
+)"""
+
+# Splits the money of a CTE `t` by the yearly shares.
+_SPLIT_SQL = """
+s AS (
   SELECT DISTINCT district_id, fiscal_year, CAST(t01 AS DECIMAL(6,4)) AS t01,
          CAST(t08 AS DECIMAL(6,4)) AS t08, CAST(t09 AS DECIMAL(6,4)) AS t09,
          CAST(t10 AS DECIMAL(6,4)) AS t10, CAST(x99 AS DECIMAL(6,4)) AS x99
@@ -155,18 +159,19 @@ t AS (
                     AND s.fiscal_year = t.fiscal_year)
 )"""
 
-TRANSPORT_SPLIT_SQL = f"WITH {_TRANSPORT_SQL}\nSELECT * FROM split"
+TRANSPORT_SPLIT_SQL = f"WITH {_TRANSPORT_MONEY_SQL}, {_SPLIT_SQL}\nSELECT * FROM split"
 
 SPENDING_MATRIX_SQL = f"""
-WITH {_TRANSPORT_SQL}, {_LEDGER_DEFAULTS_SQL},
+WITH {_LEDGER_DEFAULTS_SQL},
 cat AS (
   SELECT district_id, fiscal_year, location,
          CASE WHEN u_function BETWEEN 2700 AND 2799 THEN 'T01'
-              ELSE coalesce(default_subcode, 'Z99') END AS subcode, total, u_function
+              ELSE coalesce(default_subcode, 'Z99') END AS subcode, total
   FROM dd
-), rows AS (
-  SELECT district_id, fiscal_year, location, subcode, total FROM cat
-  WHERE NOT (u_function BETWEEN 2700 AND 2799) AND subcode <> 'P99'
+), t AS (
+  SELECT district_id, fiscal_year, location, sum(total) AS total FROM cat WHERE subcode = 'T01' GROUP BY ALL
+), {_SPLIT_SQL}, rows AS (
+  SELECT district_id, fiscal_year, location, subcode, total FROM cat WHERE subcode NOT IN ('T01', 'P99')
   UNION ALL SELECT * FROM split
 )
 SELECT district_id, fiscal_year, location, subcode, CAST(sum(total) AS DECIMAL(18,2)) AS total
@@ -356,7 +361,7 @@ def spending_matrix(spark: SparkSession, root: str) -> DataFrame:
     transport = expense.is_transport(F.col("u_function"))
     rows = rows.withColumn("subcode", F.when(transport, F.lit("T01"))
                            .otherwise(F.coalesce("default_subcode", F.lit("Z99"))))
-    return expense.spending_matrix(rows, t.transport_shares, transport=transport)
+    return expense.spending_matrix(rows, t.transport_shares)
 
 
 def category_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -34,7 +34,7 @@ def standin_matrix(t: Tables) -> DataFrame:
     transport = expense.is_transport(F.col("u_function"))
     rows = rows.withColumn("subcode", F.when(transport, F.lit("T01"))
                            .otherwise(F.coalesce("default_subcode", F.lit("Z99"))))
-    return expense.spending_matrix(rows, t.transport_shares, transport=transport)
+    return expense.spending_matrix(rows, t.transport_shares)
 
 
 def _student_stage(t: Tables, teacher_pay: DataFrame | None = None) -> stages.StudentStage:
@@ -105,19 +105,24 @@ def ledger_reclassification(spark: SparkSession, root: str) -> DataFrame:
                        "subcode", "last_step")
 
 
-def teacher_pay_build(spark: SparkSession, root: str) -> DataFrame:
+def teacher_pay_build(spark: SparkSession, root: str, districts: Sequence[int] | None = None,
+                      table: str | None = None, with_ids: bool = False) -> DataFrame:
     """Stage one: name-link payroll to teachers and total pay per
-    teacher-year; writes flagged payroll, crosswalk and audits."""
-    out = new_subdir(spark, "payroll-stage")
-    paths = stages.run_payroll_stage(Tables(spark, root), out)
-    return read_stage(spark, paths["teacher_pay"]).select(*stages.TEACHER_PAY_COLUMNS)
+    teacher-year; writes flagged payroll, crosswalk and audits.
 
+    The pay of the run's districts replaces theirs in the shared teacher-pay ``table``
+    (default: one in the working folder); returns the run's rows of it."""
+    t = stages.scoped(Tables(spark, root), districts)
+    table = table or f"{work_dir(spark)}/teacher_pay"
+    stages.run_payroll_stage(t, new_subdir(spark, "payroll-stage"), with_ids=with_ids, pay_table=table)
+    return read_stage(spark, table, t.districts).select(*stages.TEACHER_PAY_COLUMNS)
 
-def teacher_pay_build_with_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Stage one trusting supplied state teacher IDs, name-matching the rest."""
-    out = new_subdir(spark, "payroll-stage-ids")
-    paths = stages.run_payroll_stage(Tables(spark, root), out, with_ids=True)
-    return read_stage(spark, paths["teacher_pay"]).select(*stages.TEACHER_PAY_COLUMNS)
+
+def teacher_pay_build_with_ids(spark: SparkSession, root: str, districts: Sequence[int] | None = None,
+                               table: str | None = None) -> DataFrame:
+    """Stage one trusting supplied state teacher IDs, name-matching the rest;
+    updates the same shared teacher-pay table."""
+    return teacher_pay_build(spark, root, districts, table, with_ids=True)
 
 
 def class_cost_build(spark: SparkSession, root: str) -> DataFrame:
@@ -167,28 +172,30 @@ def student_cost_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cost_run_all_districts(spark: SparkSession, root: str,
-                           districts: Sequence[int] | None = None) -> DataFrame:
+                           districts: Sequence[int] | None = None,
+                           out: str | None = None) -> DataFrame:
     """All four stages for many districts in one job, then the run's
-    reconciliation per district and year.  Running it again over the same
-    folder replaces each district's partitions, so a stopped run is
-    completed without duplicates."""
-    out = f"{work_dir(spark)}/cost-run"
-    stages.run_all(Tables(spark, root), out, districts)
-    return stages.run_summary(spark, out)
+    reconciliation per district and year.  The tables under ``out`` (default: a folder
+    of the working folder) are shared between runs: running a district again
+    replaces its rows, so a stopped run is completed without duplicates."""
+    out = out or f"{work_dir(spark)}/cost-run"
+    t = stages.scoped(Tables(spark, root), districts)
+    stages.run_all(t, out)
+    return stages.run_summary(spark, out, t.districts)
 
 
 def district_payroll_check_upsert(spark: SparkSession, root: str,
                                   districts: Sequence[int] | None = None,
                                   table: str | None = None) -> DataFrame:
     """Replace the run's districts' yearly payroll check rows in the shared
-    all-district table; other districts keep their rows.  Returns the whole
-    table after the run."""
+    all-district table; districts of other runs, and those without any payroll,
+    keep their rows.  Returns the whole table after the run."""
     t = Tables(spark, root)
     t = stages.scoped(t, districts)
     lines = payroll.typed_lines(t.payroll, t.account_chart)
     totals = payroll.payroll_check_totals(lines)
     path = table or f"{work_dir(spark)}/district_payroll_check"
-    write_table(totals, path, districts=t.districts)
+    write_table(totals, path)
     return read_stage(spark, path).select(*CHECK_TABLE_COLUMNS)
 
 

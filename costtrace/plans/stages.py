@@ -5,7 +5,7 @@ Each stage function returns its result tables as DataFrames (lazy); the
 district (and year), replacing only the partitions of the districts they
 ran.  The stage tables are the hand-off between stages: a later stage reads
 them back instead of recomputing the earlier stages, and a rerun after a
-stop replaces a district's partitions rather than appending to them.
+stop replaces a district's rows rather than appending to them.
 """
 
 from __future__ import annotations
@@ -180,11 +180,13 @@ def payroll_stage_with_ids(t: Tables) -> PayrollStage:
         reconciliation=payroll.reconcile_payroll(payroll.with_segments(t.payroll), t.ledger))
 
 
-def run_payroll_stage(t: Tables, out: str, with_ids: bool = False) -> dict[str, str]:
-    """Write stage one: teacher pay (the shared table, by district), flagged
+def run_payroll_stage(t: Tables, out: str, with_ids: bool = False,
+                      pay_table: str | None = None, manual: DataFrame | None = None) -> dict[str, str]:
+    """Write stage one: teacher pay (to ``pay_table`` if given), flagged
     payroll (by district and year), the crosswalk and the two audits.  The
     name matches and the flagged payroll are written first and read back, so
-    the later tables reuse them instead of matching again."""
+    the later tables reuse them instead of matching again.  ``manual``: known pairs
+    that correct the name matches."""
     spark = t.spark
     if with_ids:
         st = payroll_stage_with_ids(t)
@@ -194,7 +196,10 @@ def run_payroll_stage(t: Tables, out: str, with_ids: bool = False) -> dict[str,
         st.flagged, st.links = read_stage(spark, flagged), read_stage(spark, links)
     else:
         names = payroll.canonical_names(t.payroll)
-        matches = read_stage(spark, put(t, name_matches(t, names), f"{out}/matches"))
+        matches = name_matches(t, names)
+        if manual is not None:
+            matches = linkage.correct_matches(matches, manual, linkage.teacher_years(t.enrolment))
+        matches = read_stage(spark, put(t, matches, f"{out}/matches"))
         first = payroll_stage(t, matches=matches)
         flagged = put(t, first.flagged, f"{out}/flagged_payroll",
                               ["district_id", "fiscal_year"])
@@ -204,7 +209,7 @@ def run_payroll_stage(t: Tables, out: str, with_ids: bool = False) -> dict[str,
         "flagged_payroll": flagged,
         "links": links,
         "crosswalk": put(t, st.crosswalk, f"{out}/crosswalk"),
-        "teacher_pay": put(t, st.teacher_pay, f"{out}/teacher_pay"),
+        "teacher_pay": put(t, st.teacher_pay, pay_table or f"{out}/teacher_pay"),
         "pay_outliers": put(t, st.outliers, f"{out}/pay_outliers"),
         "payroll_reconciliation": put(t, st.reconciliation,
                                                     f"{out}/payroll_reconciliation"),
@@ -436,17 +441,17 @@ def run_all(t: Tables, out: str, districts: Sequence[int] | None = None,
     return paths
 
 
-def run_summary(spark: SparkSession, out: str) -> DataFrame:
-    """Per district and year of a finished run: matrix money, money given to
-    students, money stranded in pools, teacher pay spread over classes."""
-    matrix = read_stage(spark, f"{out}/spending_matrix").groupBy("district_id", "fiscal_year") \
+def run_summary(spark: SparkSession, out: str, districts: DataFrame | None = None) -> DataFrame:
+    """Per district (of ``districts``, or all) and year of a finished run: matrix money, money
+    given to students, money stranded in pools, teacher pay spread over classes."""
+    matrix = read_stage(spark, f"{out}/spending_matrix", districts).groupBy("district_id", "fiscal_year") \
         .agg(F.sum("total").cast("double").alias("matrix_total"))
-    given = read_stage(spark, f"{out}/student_costs").groupBy(
+    given = read_stage(spark, f"{out}/student_costs", districts).groupBy(
         "district_id", F.col("school_year").alias("fiscal_year")).agg(
         F.sum("cost").alias("given"))
-    stranded = read_stage(spark, f"{out}/allocation_pools").groupBy("district_id", "fiscal_year") \
+    stranded = read_stage(spark, f"{out}/allocation_pools", districts).groupBy("district_id", "fiscal_year") \
         .agg(F.sum("residual").alias("stranded"))
-    pay = read_stage(spark, f"{out}/costed_enrolments").groupBy(
+    pay = read_stage(spark, f"{out}/costed_enrolments", districts).groupBy(
         "district_id", F.col("school_year").alias("fiscal_year")).agg(
         F.sum("a_wgtc").alias("teacher_pay"))
     keys = ["district_id", "fiscal_year"]

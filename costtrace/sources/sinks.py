@@ -1,9 +1,8 @@
 """Writers for stage tables, shared tables and delimited exports.
 
-Stage tables are Parquet partitioned by district and year.  Writes use
-dynamic partition overwrite, so rerunning a district (after a stop, or with
-corrected input) replaces that district's partitions, those without new rows
-included, and leaves every other district untouched.
+Stage tables are Parquet, partitioned by district and year, and shared between runs (see
+``costtrace.sources.shared``): rerunning a district, after a stop or with corrected input,
+replaces that district's rows and leaves every other district untouched.
 """
 
 from __future__ import annotations
@@ -11,62 +10,24 @@ from __future__ import annotations
 import re
 from typing import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costtrace.session import new_subdir
-
-
-#: Marks the row that keeps a partition replaceable though it has no rows; readers leave it out.
-VOID = "_void"
+from costtrace.sources.shared import SharedTable
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("district_id",),
                 districts: DataFrame | None = None) -> str:
-    """Write a stage table, replacing the partitions that ``df`` fills.
-
-    ``districts`` (district_id) names the districts the run covers.  Partitions of
-    theirs that ``df`` no longer fills, say after a corrected input lost a year, are
-    replaced too: each existing one gets a void row, which ``read_stage`` leaves out.
-    """
-    if districts is not None:
-        filled = _partitions(df.sparkSession, path, partition_by)
-        if filled is not None:
-            void = filled.join(districts.select("district_id").distinct(), "district_id", "left_semi")
-            df = df.withColumn(VOID, F.lit(None).cast("boolean")).unionByName(
-                void.withColumn(VOID, F.lit(True)), allowMissingColumns=True)
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    """Write a stage table, replacing all rows of ``districts`` (district_id), by
+    default of the districts that ``df`` has."""
+    SharedTable(df.sparkSession, path, partition_by).replace(df, districts)
     return path
 
 
-def _partitions(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame | None:
-    """The partitions a table has now, a few a district; None if there is no table yet."""
-    try:
-        found = read_typed(spark, path).select(*partition_by).distinct()
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    return spark.createDataFrame(found.collect(), found.schema)
-
-
-# Partition columns of stage tables and their types (directory names carry
-# no type, so they are restored on read).
-PARTITION_TYPES = {"district_id": "bigint", "school_year": "int", "fiscal_year": "int"}
-
-
-def read_typed(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.option("mergeSchema", True).parquet(path)
-    return df.withColumns({c: F.col(c).cast(t) for c, t in PARTITION_TYPES.items()
-                           if c in df.columns})
-
-
-def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stage table back with its partition columns' types."""
-    df = read_typed(spark, path)
-    return df.where(F.col(VOID).isNull()).drop(VOID) if VOID in df.columns else df
+def read_stage(spark: SparkSession, path: str, districts: DataFrame | None = None) -> DataFrame:
+    """The current rows of a stage table, of all districts or of some."""
+    return SharedTable(spark, path).read(districts)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

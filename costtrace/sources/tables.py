@@ -94,16 +94,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_csv(spark: SparkSession, path: str, name: str | None = None,
-             schema: str | None = None, sep: str = ",") -> DataFrame:
-    """Read a headered CSV delivery (for example a district's payroll file).
+def read_csv(spark: SparkSession, path: str, name: str, bad_line: str = "bad_line",
+             sep: str = ",") -> DataFrame:
+    """Read delivered files of table ``name``: delimited UTF-8 text with a header.
 
-    The schema is declared, never inferred: either one of ``SCHEMAS`` by name
-    or an explicit DDL string.
+    The types are those of ``SCHEMAS``, never guessed, and a header that names other columns
+    is an error.  Values keep their white space; quoted ones may hold delimiters, doubled
+    quotes and line breaks; empty fields are null.  A field that isn't of its column's type is
+    null too, and ``bad_line`` then holds the line as it was delivered (null on all other lines).
+
+    As a quoted value may span lines, a file is read by one task: deliver a very
+    large table in several files.
     """
-    ddl = schema or SCHEMAS[name]
-    return (spark.read.option("header", True).option("sep", sep)
-            .option("mode", "PERMISSIVE").schema(ddl).csv(path))
+    return (spark.read.options(header=True, sep=sep, multiLine=True, enforceSchema=False, quote='"', escape='"',
+                               encoding="UTF-8", mode="PERMISSIVE", columnNameOfCorruptRecord=bad_line)
+            .schema(f"{SCHEMAS[name]}, {bad_line} STRING").csv(path))
 
 
 def empty(spark: SparkSession, name: str) -> DataFrame:
