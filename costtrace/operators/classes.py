@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costtrace.functions.codes import div, nz, sum_money
-from costtrace.operators.frames import decompose, group_mode, union_all, with_group_stats
+from costtrace.operators.frames import group_mode, with_group_stats
 
 FIRST_EXCLUSION_YEAR = 2014
 
@@ -181,45 +181,22 @@ def teacher_pay_per_student(enrolment: DataFrame, pay: DataFrame) -> DataFrame:
                       "rows", "comp", div("comp", "students").alias("per_student"))
 
 
-# Column groups of the wide enrolment table, each split out as a distinct
-# dimension so the class fact carries keys only.
-DIMENSIONS = {
-    "fact": ["enrolment_id", "district_id", "school_year", "school_number", "student_id",
-             "class_id", "teacher_id", "core_code", "t_scale", "clength_student",
-             "clength_class", "start_student", "end_student", "attendance",
-             "total_membership", "inex_class", "inex_viz_class"],
-    "student": ["district_id", "student_id", "ss_id"],
-    "student_year": ["district_id", "school_year", "student_id", "grade_level"],
-    "school": ["district_id", "school_year", "school_number"],
-    "course": ["district_id", "school_year", "class_id", "core_code", "subject", "subject2",
-               "school_course_title", "institutional_setting", "ap", "ce", "ib", "dli"],
-    "teacher": ["district_id", "school_year", "class_id", "teacher_id"],
-    "tests": ["district_id", "school_year", "student_id", "lprof", "mprof", "sprof",
-              "lsgp", "msgp", "ssgp", "gpa"],
-    "demographics": ["district_id", "school_year", "student_id", "low_income", "migrant",
-                     "mobile", "homeless", "chronically_absent", "race_american_indian",
-                     "title_i", "title_i_program", "ell_status", "gifted"],
-    "special_ed": ["district_id", "school_year", "student_id", "special_ed",
-                   "disability_code_1", "disability_code_2", "disability_code_3",
+# The dimensions of the wide enrolment table.  Everything else, such as weights and attendance, is
+# the fact's.
+ENROLMENT_DIMENSIONS = {
+    "student": ["student_id", "ss_id"],
+    "school": ["school_number", "title_i", "title_i_program"],
+    "class": ["class_id", "teacher_id", "inex_class", "inex_viz_class"],
+    "course": ["core_code", "subject", "subject2", "school_course_title", "institutional_setting", "ap", "ce", "ib", "dli"],
+    "tests": ["lprof", "mprof", "sprof", "lsgp", "msgp", "ssgp"],
+    "demographics": ["low_income", "migrant", "mobile", "homeless", "race_american_indian", "ell_status", "gifted"],
+    "special_ed": ["special_ed", "disability_code_1", "disability_code_2", "disability_code_3",
                    "environment_1", "environment_2", "environment_3"],
-    "membership": ["district_id", "school_year", "school_number", "student_id",
-                   "membership_days", "yic_membership_days", "hs_completion_status"],
+    "membership": ["membership_days", "yic_membership_days", "chronically_absent"],
+    "progress": ["grade_level", "gpa", "hs_completion_status"],
 }
 
 
-def enrolment_dimensions_long(enrolment: DataFrame) -> DataFrame:
-    """All dimensions in one long table: dimension name, its row count and
-    distinct-row count, as a shape check of the split."""
-    parts = decompose(enrolment, {k: v for k, v in DIMENSIONS.items() if k != "fact"})
-    frames = []
-    for name, part in parts.items():
-        frames.append(part.agg(F.count(F.lit(1)).alias("distinct_rows"))
-                      .select(F.lit(name).alias("dimension"),
-                              F.lit(len(DIMENSIONS[name])).alias("columns"),
-                              "distinct_rows"))
-    return union_all(frames)
-
-
 def sum_pay_types(lines: DataFrame, keys: list[str]) -> DataFrame:
     """comp (S + B), ben (B) and wage (S) per key from typed pay lines."""
     t = F.col("pay_type")

@@ -11,20 +11,20 @@ location and subcode.
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costtrace.functions.codes import (code_prefix, digits_int, location_code, program_code,
-                                       sum_money)
+from costtrace.functions.codes import digits_int, location_code, program_code, sum_money
 from costtrace.operators.frames import union_all
 
 # Object codes of instructional supplies.
 SUPPLIES = [600, 610, 640, 641, 642, 644, 650, 670, 734, 736]
-# Special-education subcodes whose transportation is special-education transport.
-SPED_TRANSPORT = ["U01", "U03", "U04", "U22"]
 # Minor funds checked against audited statements, and the subcode each gets.
 MINOR_FUND_SUBCODES = {21: "E18", 23: "X99", 26: "X99", 51: "N01"}
 DEBT_FUND = 31
@@ -176,7 +176,7 @@ def merge_ledgers(ledger: DataFrame, flagged: DataFrame) -> DataFrame:
         "district_id", "fiscal_year", F.lit("payroll").alias("source"), "u_fund", "u_location",
         "u_program", "u_function", "u_object", "name", "description",
         F.col("amount").alias("total"), "incourse", "employee_id", "account_no", "job_desc",
-        "pay_type", "state_id")
+        "pay_type", "state_id", "linked")
     return union_all([kept, pay])
 
 
@@ -187,28 +187,28 @@ def merge_ledgers(ledger: DataFrame, flagged: DataFrame) -> DataFrame:
 SC = "subcode"
 
 
-def _sc() -> Column:
-    return F.col(SC)
+def _obj_in(codes: Sequence[int]) -> Column:
+    return F.col("u_object").isin(*codes)
 
 
-def _fn(prefix: str) -> Column:
-    return code_prefix("u_function", prefix)
+#: The rules of a step: where the SQL condition holds, the subcode becomes this one.
+Rules = list[tuple[str, str]]
 
 
-def _obj_in(codes: Sequence[int]) -> Column:
-    return F.col("u_object").isin(*codes)
+@dataclass(frozen=True)
+class TableStep:
+    """A step that needs more than the row: it changes ``subcode`` in a whole table."""
+    apply: Callable[[DataFrame], DataFrame]
 
 
-def _set(df: DataFrame, branches: list[tuple[Column, str]]) -> DataFrame:
-    """First true branch sets the subcode; a null condition never fires."""
-    expr = None
-    for cond, code in branches:
-        expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
-    return df.withColumn(SC, expr.otherwise(_sc()))
+def _join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``groups`` to the rows of each group; nulls in the keys form groups too."""
+    named = groups.withColumnsRenamed({k: f"__g_{k}" for k in keys})
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(named[f"__g_{k}"]) for k in keys])
+    return df.join(named, cond, "left").drop(*[f"__g_{k}" for k in keys])
 
 
-def _group_rule(df: DataFrame, keys: Sequence[str], branches: list[tuple[Column, str]],
-                name: str) -> DataFrame:
+def _group_rule(df: DataFrame, keys: Sequence[str], branches: Rules) -> DataFrame:
     """Group rule: when any row of the group meets a branch's condition, the
     whole group takes that branch's subcode (first branch wins).
 
@@ -219,51 +219,29 @@ def _group_rule(df: DataFrame, keys: Sequence[str], branches: list[tuple[Column,
     keeps the optimizer from copying the whole chain of earlier steps into
     a pushed-down predicate.
     """
-    keys = list(keys)
-    flags = df.groupBy(*keys).agg(*[
-        F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(f"__{name}_{i}")
-        for i, (c, _) in enumerate(branches)])
-    pick = None
-    for i, (_, code) in enumerate(branches):
-        hit = F.col(f"__{name}_{i}") == 1
-        pick = F.when(hit, F.lit(code)) if pick is None else pick.when(hit, F.lit(code))
-    flags = flags.select(*[F.col(k).alias(f"__g_{k}") for k in keys], pick.alias(f"__{name}"))
-    flags = flags.where(F.col(f"__{name}").isNotNull())
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(flags[f"__g_{k}"]) for k in keys])
-    out = df.join(flags, cond, "left")
-    out = out.withColumn(SC, F.coalesce(F.col(f"__{name}"), _sc()))
-    return out.drop(f"__{name}", *[f"__g_{k}" for k in keys])
+    flags = df.groupBy(*keys).agg(*[F.expr(f"bool_or({c}) AS __{i}") for i, (c, _) in enumerate(branches)])
+    pick = F.coalesce(*[F.when(F.col(f"__{i}"), F.lit(code)) for i, (_, code) in enumerate(branches)])
+    groups = flags.select(*keys, pick.alias("__pick")).where("__pick IS NOT NULL")
+    return _join_groups(df, groups, keys).withColumn(SC, F.coalesce("__pick", SC)).drop("__pick")
 
 
 LOCATION_GROUP = ["district_id", "name", "fiscal_year", "u_location"]
 ACCOUNT_GROUP = ["district_id", "name", "fiscal_year", "u_location", "u_program", "u_function"]
 
-
-def step_program_ranges(df: DataFrame) -> DataFrame:
-    """1a: programs 2200-3599 are F99, 3600-3699 E18."""
-    p = digits_int("u_program")
-    return _set(df, [((p >= 2200) & (p < 3600), "F99"), ((p >= 3600) & (p < 3700), "E18")])
+# Objects that give away whose pay a group of lines is: column -> (group, objects).
+PAY_GROUPS = {"board_pay": (LOCATION_GROUP, [111, 112, 114]), "principal_pay": (ACCOUNT_GROUP, [121, 122])}
 
 
-def step_career_programs(df: DataFrame) -> DataFrame:
-    """1b: career and technical program ranges, where the subcode is not
-    already a career one (the 62, 64 and 66 ranges change in 2020)."""
-    no_c = ~_sc().contains("C")
-    prog = F.col("u_program")
-    new = F.col("fiscal_year") >= 2020
+def mark_pay_groups(rows: DataFrame) -> DataFrame:
+    """Mark every row of a payee's group that holds board or principal pay (``PAY_GROUPS``).
 
-    def pre(p: str) -> Column:
-        return no_c & prog.startswith(p)
-
-    return _set(df, [
-        (pre("60"), "C09"), (pre("61"), "C10"),
-        (pre("62") & ~new, "C13"), (pre("62") & new, "C12"),
-        (pre("63"), "C11"),
-        (pre("64") & ~new, "C12"), (pre("64") & new, "C15"),
-        (pre("65"), "C13"),
-        (pre("66") & ~new, "C14"), (pre("66") & new, "C16"),
-        (pre("67"), "C15"), (pre("68"), "C16"),
-    ])
+    The marks depend on object codes alone, so they are found once, before any step, from
+    the few rows with such an object."""
+    out = rows
+    for mark, (keys, objects) in PAY_GROUPS.items():
+        groups = rows.where(_obj_in(objects)).select(*keys).distinct().withColumn(mark, F.lit(True))
+        out = _join_groups(out, groups, keys)
+    return out
 
 
 def title_case(c: str) -> Column:
@@ -294,206 +272,158 @@ def apply_local_chart(df: DataFrame, local_chart: DataFrame) -> DataFrame:
            .join(standard, keys, "left_anti"))
     code = F.col("__own.__sc")
     return df.join(own, keys, "left").withColumns({
-        SC: F.coalesce(code, _sc()),
+        SC: F.coalesce(code, F.col(SC)),
         "p_desc": F.when(F.col("__own").isNotNull(), F.col("__own.__desc")).otherwise(F.col("p_desc")),
         "change": F.when(code.isNotNull(), "subcode").when(F.col("__own").isNotNull(), "description"),
     }).drop("__own")
 
 
-def local_chart_step(local_chart: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-    """2: the district's own program chart (``apply_local_chart``)."""
+def local_chart_step(local_chart: DataFrame) -> TableStep:
+    """2: the district's own program chart (``apply_local_chart``).  Its descriptions go
+    to ``program_desc``; ``p_desc`` stays the standard chart's."""
     def step(df: DataFrame) -> DataFrame:
-        return df if local_chart is None else apply_local_chart(df, local_chart).drop("change")
-    return step
-
-
-def step_board_pay(df: DataFrame) -> DataFrame:
-    """4: A99 is kept for superintendent, business administrator and board
-    pay: other A99 becomes A08, and a payee, year and location with any
-    object 111, 112 or 114 becomes A99 as a whole."""
-    df = _set(df, [(_sc() == "A99", "A08")])
-    return _group_rule(df, LOCATION_GROUP, [(_obj_in([111, 112, 114]), "A99")], "s4")
-
-
-def step_principal_pay(df: DataFrame) -> DataFrame:
-    """5: an account group with principal pay (objects 121, 122) is Q99."""
-    return _group_rule(df, ACCOUNT_GROUP, [(_obj_in([121, 122]), "Q99")], "s5")
-
-
-def step_locations(df: DataFrame) -> DataFrame:
-    """6: location names and levels refine the subcode."""
-    school, level = F.col("school_name"), F.col("level")
-    return _set(df, [
-        (school.contains("Transportation") & _sc().isin(*SPED_TRANSPORT), "T11"),
-        (school.contains("Transportation") & (_sc() != "M99"), "T01"),
-        (school.contains("Special Ed") & ~_sc().startswith("U"), "U01"),
-        (school.contains("Maintenance") & (_sc() != "M99"), "O99"),
-        (level.contains("Preschool"), "X99"),
-    ])
-
-
-def step_transport_function(df: DataFrame) -> DataFrame:
-    """7: transportation functions (27xx) are T01, or T11 for special education."""
-    return _set(df, [
-        (_fn("27") & ~_sc().rlike("^U|^T"), "T01"),
-        (_fn("27") & _sc().isin(*SPED_TRANSPORT), "T11"),
-    ])
-
-
-def step_nutrition(df: DataFrame) -> DataFrame:
-    """8: nutrition functions (31xx) are N01 unless N99."""
-    return _set(df, [(_fn("31") & (_sc() != "N99"), "N01")])
-
-
-def step_activities_fund(df: DataFrame) -> DataFrame:
-    """9: the student activities fund (21) is E18 unless already an E code."""
-    return _set(df, [((F.col("u_fund") == 21) & ~_sc().startswith("E"), "E18")])
-
-
-def step_f99_functions(df: DataFrame) -> DataFrame:
-    """11: F99 by function."""
-    f99 = _sc() == "F99"
-    return _set(df, [
-        (f99 & (_fn("23") | _fn("25")), "A08"),
-        (f99 & _fn("21"), "B99"),
-        (f99 & _fn("24"), "Q99"),
-        (f99 & _fn("26"), "O99"),
-        (f99 & _fn("4"), "M99"),
-    ])
+        done = apply_local_chart(df.withColumn("__standard", F.col("p_desc")), local_chart)
+        return done.withColumnsRenamed({"p_desc": "program_desc", "__standard": "p_desc"}).drop("change")
+    return TableStep(step)
 
 
 def step_f99_salary_groups(df: DataFrame) -> DataFrame:
     """12a: an account group with an F99 salary line of a listed object
     takes that object's subcode as a whole."""
-    f99 = _sc() == "F99"
-    return _group_rule(df, ACCOUNT_GROUP, [
-        (f99 & _obj_in([100, 110, 113, 115, 150, 151, 152]), "A08"),
-        (f99 & _obj_in([144]), "B05"),
-        (f99 & _obj_in([141, 142, 143]), "B99"),
-        (f99 & _obj_in([195]), "E01"),
-        (f99 & _obj_in([191]), "N01"),
-        (f99 & _obj_in([180, 181, 182]), "O99"),
-        (f99 & _obj_in([120]), "Q99"),
-        (f99 & _obj_in([170, 171, 172, 173, 174, 175]), "T01"),
-    ], "s12")
-
-
-def step_f99_objects(df: DataFrame) -> DataFrame:
-    """12b: remaining F99 by object."""
-    f99 = _sc() == "F99"
-    return _set(df, [
-        (f99 & _obj_in([345]), "A07"),
-        (f99 & _obj_in([310, 343, 344, 550, 349, 520, 521, 522, 530, 540]), "A09"),
-        (f99 & _obj_in(SUPPLIES), "L99"),
-        (f99 & _obj_in([450, 700, 710, 720, 730, 733, 740, 750, 790]), "M99"),
-        (f99 & _obj_in([570, 630]), "N01"),
-        (f99 & (_obj_in([500, 620, 621, 622, 623, 624, 625, 626, 629, 680, 731, 739])
-                | code_prefix("u_object", "4")), "O99"),
-        (f99 & _obj_in([510, 511, 512, 513, 514, 515, 516, 517, 518, 681, 682, 683, 684, 732,
-                        735]), "T01"),
-    ])
-
-
-def step_supplies(df: DataFrame) -> DataFrame:
-    """13: instructional supplies out of F02-F05."""
-    sup = _obj_in(SUPPLIES)
-    return _set(df, [((_sc() == "F02") & sup, "L01"), ((_sc() == "F03") & sup, "L02"),
-                     ((_sc() == "F04") & sup, "L03"), ((_sc() == "F05") & sup, "L04")])
-
-
-def step_support_functions(df: DataFrame) -> DataFrame:
-    """14: B99 under instruction functions (1xxx, 22xx) is F99."""
-    return _set(df, [((_sc() == "B99") & (_fn("1") | _fn("22")), "F99")])
-
-
-def step_admin_objects(df: DataFrame) -> DataFrame:
-    """15: A08 is compensation only: non-compensation A08 becomes A09 and
-    compensation A09 becomes A08."""
-    obj = F.col("u_object")
-    return _set(df, [((_sc() == "A08") & ((obj < 100) | (obj >= 300)), "A09"),
-                     ((_sc() == "A09") & (obj >= 100) & (obj < 300), "A08")])
-
-
-def step_admin_functions(df: DataFrame) -> DataFrame:
-    """16: A08 and A09 by function."""
-    a = _sc().isin("A08", "A09")
-    return _set(df, [(a & _fn("24"), "Q99"), (a & _fn("26"), "O99"), (a & _fn("4"), "M99")])
+    return _group_rule(df, ACCOUNT_GROUP, [(f"subcode = 'F99' AND {_objects(objects)}", code) for objects, code in (
+        ([100, 110, 113, 115, 150, 151, 152], "A08"), ([144], "B05"), ([141, 142, 143], "B99"), ([195], "E01"),
+        ([191], "N01"), ([180, 181, 182], "O99"), ([120], "Q99"), ([170, 171, 172, 173, 174, 175], "T01"))])
 
 
-def step_district_operations(df: DataFrame) -> DataFrame:
-    """17: O99 at a district-level location named 'District' is O05.  An
-    unmapped location keeps its O99 (and is reported as unmapped)."""
-    return _set(df, [((_sc() == "O99") & (F.col("level") == "District")
-                      & F.col("school_name").contains("District"), "O05")])
+def _objects(codes: Sequence[int]) -> str:
+    return f"u_object IN ({', '.join(map(str, codes))})"
 
 
-def step_debt_and_capital(df: DataFrame) -> DataFrame:
-    """18: interest (object 830) is D99; equipment (objects 700-799) and
-    facilities (functions 4000-4999) are M99."""
-    obj, fn = F.col("u_object"), F.col("u_function")
-    return _set(df, [(obj == 830, "D99"),
-                     (((obj >= 700) & (obj < 800)) | ((fn >= 4000) & (fn < 5000)), "M99")])
+def _starts(column: str, *prefixes: str) -> str:
+    return "(" + " OR ".join(f"startswith(string({column}), '{p}')" for p in prefixes) + ")"
 
 
-def step_non_k12(df: DataFrame) -> DataFrame:
-    """19: non-K-12 funds (23, 26), community service functions (33xx) and
-    preschool subcodes are X99."""
-    return _set(df, [(F.col("u_fund").isin(23, 26) | _fn("33")
-                      | _sc().isin("G14", "U02", "U12", "U15", "U23"), "X99")])
-
-
-def step_teacher_pay(df: DataFrame) -> DataFrame:
-    """Linked teachers' instructional pay is P99 (costed through classes)."""
-    return _set(df, [(F.col("incourse") == 1, "P99")])
+# Career and technical programs by their first two digits: the subcode until 2019 and from 2020 on.
+CAREER_PROGRAMS = {"60": ("C09", "C09"), "61": ("C10", "C10"), "62": ("C13", "C12"), "63": ("C11", "C11"),
+                   "64": ("C12", "C15"), "65": ("C13", "C13"), "66": ("C14", "C16"), "67": ("C15", "C15"),
+                   "68": ("C16", "C16")}
+# Special-education subcodes whose transportation is special-education transport.
+SPED = "sc IN ('U01', 'U03', 'U04', 'U22')"
+
+# The steps that look at one row only, by name: SQL conditions, of which the first true one gives the
+# subcode.  ``sc`` is the subcode that the step before left.
+ROW_STEPS: dict[str, Rules] = {
+    # Program ranges.
+    "1a": [("try_cast(u_program AS INT) BETWEEN 2200 AND 3599", "F99"),
+           ("try_cast(u_program AS INT) BETWEEN 3600 AND 3699", "E18")],
+    # Career programs whose subcode isn't a career one yet.
+    "1b": [(f"NOT contains(sc, 'C') AND {_starts('u_program', prefix)} AND fiscal_year {years} 2020", code)
+           for prefix, codes in CAREER_PROGRAMS.items() for years, code in zip(("<", ">="), codes)],
+    # A99 is board and superintendent pay only, for the payee's whole year at the location.
+    "4": [("board_pay", "A99"), ("sc = 'A99'", "A08")],
+    # Principals' account groups.
+    "5": [("principal_pay", "Q99")],
+    # What the location's name and level say.
+    "6": [(f"contains(school_name, 'Transportation') AND {SPED}", "T11"),
+          ("contains(school_name, 'Transportation') AND sc <> 'M99'", "T01"),
+          ("contains(school_name, 'Special Ed') AND NOT startswith(sc, 'U')", "U01"),
+          ("contains(school_name, 'Maintenance') AND sc <> 'M99'", "O99"),
+          ("contains(level, 'Preschool')", "X99")],
+    # Transportation functions.
+    "7": [(f"{_starts('u_function', '27')} AND NOT sc RLIKE '^[UT]'", "T01"),
+          (f"{_starts('u_function', '27')} AND {SPED}", "T11")],
+    # Nutrition functions.
+    "8": [(f"{_starts('u_function', '31')} AND sc <> 'N99'", "N01")],
+    # The student activities fund.
+    "9": [("u_fund = 21 AND NOT startswith(sc, 'E')", "E18")],
+    # F99 by function.
+    "11": [(f"sc = 'F99' AND {_starts('u_function', *prefixes)}", code) for prefixes, code in (
+        (("23", "25"), "A08"), (("21",), "B99"), (("24",), "Q99"), (("26",), "O99"), (("4",), "M99"))],
+    # What is left of F99, by object.
+    "12b": [(f"sc = 'F99' AND ({condition})", code) for condition, code in (
+        ("u_object = 345", "A07"),
+        (_objects([310, 343, 344, 349, 520, 521, 522, 530, 540, 550]), "A09"),
+        (_objects(SUPPLIES), "L99"),
+        (_objects([450, 700, 710, 720, 730, 733, 740, 750, 790]), "M99"),
+        (_objects([570, 630]), "N01"),
+        (_objects([500, 620, 621, 622, 623, 624, 625, 626, 629, 680, 731, 739]) + f" OR {_starts('u_object', '4')}", "O99"),
+        (_objects([*range(510, 519), *range(681, 685), 732, 735]), "T01"))],
+    # Instructional supplies.
+    "13": [(f"sc = '{old}' AND {_objects(SUPPLIES)}", new)
+           for old, new in (("F02", "L01"), ("F03", "L02"), ("F04", "L03"), ("F05", "L04"))],
+    # Student support under instruction functions.
+    "14": [(f"sc = 'B99' AND {_starts('u_function', '1', '22')}", "F99")],
+    # A08 is compensation, A09 everything else.
+    "15": [("sc = 'A08' AND NOT u_object BETWEEN 100 AND 299", "A09"),
+           ("sc = 'A09' AND u_object BETWEEN 100 AND 299", "A08")],
+    # Administration by function.
+    "16": [(f"sc IN ('A08', 'A09') AND {_starts('u_function', prefix)}", code)
+           for prefix, code in (("24", "Q99"), ("26", "O99"), ("4", "M99"))],
+    # Operations of the district office; an unmapped location keeps its O99.
+    "17": [("sc = 'O99' AND level = 'District' AND contains(school_name, 'District')", "O05")],
+    # Interest, then equipment and facilities.
+    "18": [("u_object = 830", "D99"), ("u_object BETWEEN 700 AND 799 OR u_function BETWEEN 4000 AND 4999", "M99")],
+    # Money that isn't for grades K to 12.
+    "19": [(f"u_fund IN (23, 26) OR {_starts('u_function', '33')} OR sc IN ('G14', 'U02', 'U12', 'U15', 'U23')", "X99")],
+    # Linked teachers' instructional pay is costed through their classes.
+    "end": [("incourse = 1", "P99")],
+}
 
 
 def standard_steps(local_chart: DataFrame | None = None,
-                   district_steps: Sequence[tuple[str, Callable]] = ()) -> list[tuple[str, Callable]]:
-    """The ordered reclassification steps.  ``district_steps`` are a
-    district's own rules, run after the standard ones and before teacher pay
-    is set apart."""
-    return [
-        ("1a", step_program_ranges), ("1b", step_career_programs),
-        ("2", local_chart_step(local_chart)),
-        ("4", step_board_pay), ("5", step_principal_pay), ("6", step_locations),
-        ("7", step_transport_function), ("8", step_nutrition), ("9", step_activities_fund),
-        ("11", step_f99_functions), ("12a", step_f99_salary_groups),
-        ("12b", step_f99_objects), ("13", step_supplies), ("14", step_support_functions),
-        ("15", step_admin_objects), ("16", step_admin_functions),
-        ("17", step_district_operations), ("18", step_debt_and_capital),
-        ("19", step_non_k12), *district_steps, ("end", step_teacher_pay),
-    ]
-
-
-def reclassify(rows: DataFrame, steps: Sequence[tuple[str, Callable]] | None = None,
-               trace: bool = True) -> DataFrame:
+                   district_steps: Sequence[tuple[str, Rules | TableStep]] = ()) -> list[tuple[str, Rules | TableStep]]:
+    """The ordered reclassification steps, by name.  ``local_chart``: the districts' own program
+    charts.  ``district_steps`` are a district's own rules, run after the standard ones and
+    before teacher pay is set apart."""
+    steps: list[tuple[str, Rules | TableStep]] = list(ROW_STEPS.items())
+    steps[-1:-1] = district_steps
+    steps.insert(list(ROW_STEPS).index("12b"), ("12a", TableStep(step_f99_salary_groups)))
+    if local_chart is not None:
+        steps.insert(list(ROW_STEPS).index("4"), ("2", local_chart_step(local_chart)))
+    return steps
+
+
+def _run_rules(df: DataFrame, steps: Sequence[tuple[str, Rules]]) -> DataFrame:
+    """Run steps that look at one row only, all in one projection: every step is a column that
+    reads the one before it."""
+    results, columns = [SC], []
+    for name, rules in steps:
+        branches = " ".join(f"WHEN {condition} THEN '{code}'" for condition, code in rules)
+        text = re.sub(r"\bsc\b", results[-1], f"CASE {branches} ELSE sc END")
+        results.append(f"__step_{name}")
+        columns.append(F.expr(f"{text} AS {results[-1]}"))
+    changes = " ".join(f"WHEN NOT {after} <=> {before} THEN '{name}'" for (name, _), before, after
+                       in reversed(list(zip(steps, results, results[1:]))))
+    return (df.select("*", *columns)
+            .withColumns({"last_step": F.expr(f"CASE {changes} ELSE last_step END"), SC: F.col(results[-1])})
+            .drop(*results[1:]))
+
+
+def reclassify(rows: DataFrame, steps: Sequence[tuple[str, Rules | TableStep]] | None = None) -> DataFrame:
     """Run the steps in order on ``subcode`` (starting from the default).
 
     Each step sees the previous step's result; within a step the first true
-    branch wins and a null condition does not fire.  With ``trace``,
-    ``last_step`` names the last step that changed the row's subcode.
-    Rows need normalised codes, ``school_name`` and ``level`` from the
-    location crosswalk, ``default_subcode`` and ``incourse``.
+    branch wins and a null condition does not fire.  A step is a list of
+    rules as in ``ROW_STEPS``, or a ``TableStep``.  ``last_step`` names the last step
+    that changed the row's subcode.  Rows need normalised codes, ``school_name`` and
+    ``level`` from the location crosswalk, ``default_subcode`` and ``incourse``.
     """
-    steps = standard_steps() if steps is None else steps
-    df = rows.withColumn(SC, F.col("default_subcode"))
-    if trace:
-        df = df.withColumn("last_step", F.lit(None).cast("string"))
-    for name, step in steps:
-        before = f"__before_{name}"
-        if trace:
-            df = df.withColumn(before, _sc())
-        df = step(df)
-        if trace:
-            changed = ~F.col(before).eqNullSafe(_sc())
-            df = df.withColumn("last_step", F.when(changed, F.lit(name))
-                               .otherwise(F.col("last_step"))).drop(before)
-    return df
+    df = rows if set(PAY_GROUPS) <= set(rows.columns) else mark_pay_groups(rows)
+    df = df.withColumns({SC: F.col("default_subcode"), "last_step": F.lit(None).cast("string")})
+    for whole, some in groupby(standard_steps() if steps is None else steps, lambda s: isinstance(s[1], TableStep)):
+        if not whole:
+            df = _run_rules(df, list(some))
+            continue
+        for name, step in some:
+            df = step.apply(df.withColumn("__before", F.col(SC)))
+            changed = ~F.col("__before").eqNullSafe(F.col(SC))
+            df = df.withColumn("last_step", F.when(changed, F.lit(name)).otherwise(F.col("last_step"))).drop("__before")
+    return df.drop(*PAY_GROUPS)
 
 
 def finish_subcodes(rows: DataFrame) -> DataFrame:
     """Anything still without a subcode is miscellaneous (Z99)."""
-    return rows.withColumn(SC, F.coalesce(_sc(), F.lit("Z99")))
+    return rows.withColumn(SC, F.coalesce(SC, F.lit("Z99")))
 
 
 # --------------------------------------------------------------------------
@@ -629,24 +559,39 @@ def category_labels(subcodes: DataFrame) -> DataFrame:
         F.when(F.col("subcode").isin(*NOT_ALLOCATED), 1).otherwise(0).alias("flag_alloc_ex"))
 
 
-def label_rows(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "subcode", "left").withColumn(
-        "flag_alloc_ex", F.coalesce("flag_alloc_ex", F.when(F.col("subcode").isin(*NOT_ALLOCATED),
-                                                            1).otherwise(0)))
+def label_rows(rows: DataFrame, subcodes: DataFrame) -> DataFrame:
+    """Add what the catalogue says of each row's subcode; null where it lacks the subcode."""
+    more = subcodes.select("subcode", "course_subject", "allocated_to", "why")
+    return rows.join(category_labels(subcodes).join(more, "subcode", "left"), "subcode", "left")
 
 
-# The district ledger export: 40 fields in this order.
+# The ledger export: 40 fields in this order.
 EXPENSE_EXPORT_FIELDS = [
-    "lea_name", "lea_id", "lea_code", "fiscal_year", "source", "u_fund", "fund_desc",
-    "u_location", "school_name", "level", "u_program", "p_desc", "u_function", "f_desc",
-    "u_object", "o_desc", "name", "description", "total", "posting_date", "batch_id", "txn_id",
-    "entry_type", "employee_id", "account_no", "job_desc", "pay_type", "incourse",
-    "program_subcode", "object_subcode", "function_subcode", "default_subcode",
-    "default_source", "subcode", "last_step", "expense_category", "parent_code", "parent_name",
-    "reporting_category", "flag_alloc_ex",
+    "fiscal_year", "total", "description", "u_fund", "u_location", "u_program", "u_function", "u_object",
+    "name", "subcode", "default_aspect", "default_sc", "p_desc", "p_subcode", "f_desc", "f_subcode",
+    "o_desc", "o_subcode", "fund_desc", "school_name", "level", "source", "incourse", "employee_id",
+    "state_id", "job_desc", "pay_type", "linked", "expense_category", "parent_code", "parent_name",
+    "reporting_category", "course_subject", "allocated_to", "why", "flag_alloc_ex",
+    "lea_name", "lea_id", "lea_code", "lea_type",
 ]
 
 
+def export_columns(categorised: DataFrame, districts: DataFrame) -> DataFrame:
+    """Categorised ledger rows with their district's columns, named as the export names them."""
+    lea = districts.select("district_id", F.col("entity_name").alias("lea_name"), F.col("district_id").alias("lea_id"),
+                           F.col("district_code").alias("lea_code"), "lea_type")
+    return categorised.join(lea, "district_id", "left").withColumnsRenamed({
+        "default_subcode": "default_sc", "default_source": "default_aspect", "program_subcode": "p_subcode",
+        "object_subcode": "o_subcode", "function_subcode": "f_subcode"})
+
+
+def null_keys(rows: DataFrame, keys: Sequence[str] = ("u_location", "fiscal_year", "subcode")) -> DataFrame:
+    """(district_id, column, rows, total): ledger rows that lack one of ``keys``."""
+    lacking = F.filter(F.array(*[F.when(F.col(k).isNull(), F.lit(k)) for k in keys]), lambda k: k.isNotNull())
+    return (rows.select("district_id", "total", F.explode(lacking).alias("column")).groupBy("district_id", "column")
+            .agg(F.count("*").alias("rows"), sum_money("total").alias("total")))
+
+
 def chart_conflicts(local_chart: DataFrame, chart: DataFrame) -> DataFrame:
     """Programs in a district's use whose own chart and the standard chart name different
     subcodes.  Program updates of later years don't count as standard."""

@@ -71,8 +71,29 @@ def fill_down_up(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
 
 
 def decompose(df: DataFrame, specs: dict[str, Sequence[str]]) -> dict[str, DataFrame]:
-    """Split a wide table into distinct projections, one per named column list."""
-    return {name: df.select(*cols).distinct() for name, cols in specs.items()}
+    """Split a wide table into a ``fact`` and one table per named column list.
+
+    Each dimension holds the distinct values of its columns under a generated key, ``{name}_key``, which
+    the fact carries in their place.  Keys are made from the values alone: no join is needed
+    to set them, and the same values have the same key in every run."""
+    def key(cols: Sequence[str]) -> Column:
+        return F.unhex(F.md5(F.to_json(F.struct(*cols))))
+
+    moved = {c for cols in specs.values() for c in cols}
+    parts = {name: df.select(*cols).distinct().select(key(cols).alias(f"{name}_key"), *cols)
+             for name, cols in specs.items()}
+    parts["fact"] = df.select(*[c for c in df.columns if c not in moved],
+                              *[key(cols).alias(f"{name}_key") for name, cols in specs.items()])
+    return parts
+
+
+def recompose(parts: dict[str, DataFrame]) -> DataFrame:
+    """The wide table that ``decompose`` split; its columns may be in another order."""
+    whole = parts["fact"]
+    for name, part in parts.items():
+        if name != "fact":
+            whole = whole.join(part, f"{name}_key", "left").drop(f"{name}_key")
+    return whole
 
 
 def conform(df: DataFrame, fields: Sequence[str], width: int | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from costtrace.functions.codes import sum_money
 from costtrace.operators import classes, labels, payroll
 from costtrace.plans.payroll import TYPED_LINES_SQL
 from costtrace.plans.students import ENROLMENT_WEIGHTS_SQL
+from costtrace.operators.frames import decompose
+from costtrace.session import new_subdir
 from costtrace.sources import Tables
 
 TEACHER_EXCLUSIONS_SQL = """
@@ -279,10 +281,13 @@ def score_cleaning(spark: SparkSession, root: str) -> DataFrame:
     return labels.clean_scores(Tables(spark, root).enrolment)
 
 
-def enrolment_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    """The wide enrolment table split into a class fact and nine dimensions;
-    one row per part with its width and distinct rows."""
-    return classes.enrolment_dimensions_long(Tables(spark, root).enrolment)
+def enrolment_dimensions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Split the wide enrolment table into a fact and nine dimension tables, written
+    to ``out`` under their names (default: a new folder).  Returns the fact."""
+    out = out or new_subdir(spark, "enrolment-tables")
+    for name, part in decompose(Tables(spark, root).enrolment, classes.ENROLMENT_DIMENSIONS).items():
+        part.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/fact")
 
 
 def repeated_enrolments(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from costtrace.plans.expense import ledger_defaults
 from costtrace.plans.payroll import flagged_of
 from costtrace.session import new_subdir, work_dir
 from costtrace.sources import Tables
-from costtrace.sources.sinks import export_delimited, read_stage, write_table
+from costtrace.sources.sinks import read_stage, write_csv, write_table
 
 CHECK_TABLE_COLUMNS = ["district_id", "fiscal_year", "lines", "employees", "total_pay",
                        "salary_pay", "benefit_pay"]
@@ -125,13 +125,21 @@ def teacher_pay_build_with_ids(spark: SparkSession, root: str, districts: Sequen
     return teacher_pay_build(spark, root, districts, table, with_ids=True)
 
 
+def _class_stage(spark: SparkSession, root: str) -> dict[str, str]:
+    out, t = new_subdir(spark, "class-stage"), Tables(spark, root)
+    stages.run_payroll_stage(t, out)
+    return stages.run_class_stage(t, out)
+
+
+def class_review_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Every costed enrolment with labels, teacher pay and its class's usual grade."""
+    return read_stage(spark, _class_stage(spark, root)["class_review"])
+
+
 def class_cost_build(spark: SparkSession, root: str) -> DataFrame:
     """Stage two: weight enrolments and spread teacher pay over included
     classes; writes costed enrolments, final payroll and the pay check."""
-    out = new_subdir(spark, "class-stage")
-    t = Tables(spark, root)
-    stages.run_payroll_stage(t, out)
-    paths = stages.run_class_stage(t, out)
+    paths = _class_stage(spark, root)
     return read_stage(spark, paths["costed_enrolments"]).select(
         "enrolment_id", "wgt_std_c", "wgt", "wgt_attend", "included", "a_wgtc", "b_wgtc",
         "w_wgtc", "a_wgta", "inex_viz_class")
@@ -145,22 +153,33 @@ def spending_matrix_build(spark: SparkSession, root: str) -> DataFrame:
     stages.run_payroll_stage(t, out)
     stages.run_class_stage(t, out)
     paths = stages.run_expense_stage(t, out)
-    return read_stage(spark, paths["spending_matrix"]).select(
+    matrix = read_stage(spark, paths["spending_matrix"]).select(
         "district_id", "fiscal_year", "location", "subcode", "total")
+    write_csv(matrix, f"{out}/spending_matrix_csv")
+    return matrix
 
 
 def categorised_ledger_export(spark: SparkSession, root: str) -> DataFrame:
     """The categorised ledger exported pipe-delimited in the 40-field
-    layout, read back from the written files."""
+    layout, one file per district."""
     out = new_subdir(spark, "ledger-export")
     t = Tables(spark, root)
     stages.run_payroll_stage(t, out)
     stages.run_class_stage(t, out)
     paths = stages.run_expense_stage(t, out)
-    export = stages.ledger_export(read_stage(spark, paths["categorised_ledger"]), t.districts)
-    path = export_delimited(export, f"{out}/expense_export")
-    return (spark.read.option("header", True).option("sep", "|").option("quote", "")
-            .option("nullValue", "").csv(path))
+    return stages.export_ledger(t, read_stage(spark, paths["categorised_ledger"]), out)
+
+
+def expense_export_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction of ledger, payroll and audit adjustments in the
+    40-field layout, exported as one file per district.  Debt is imputed against the
+    default subcodes."""
+    t = Tables(spark, root)
+    out = new_subdir(spark, "ledger-layout")
+    defaults = ledger_defaults(t).withColumn("subcode", F.col("default_subcode"))
+    stage = stages.expense_stage(t, flagged_of(t), debt=expense.debt_adjustments(t.audited_funds, defaults))
+    categorised = write_table(stage.categorised, f"{out}/categorised_ledger", districts=t.districts)
+    return stages.export_ledger(t, read_stage(spark, categorised), out)
 
 
 def student_cost_build(spark: SparkSession, root: str) -> DataFrame:

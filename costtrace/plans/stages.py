@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from costtrace.functions.codes import sum_money
 from costtrace.operators import classes, costs, expense, labels, linkage, payroll
-from costtrace.operators.frames import conform
+from costtrace.operators.frames import conform, group_mode
 from costtrace.sources import Tables
-from costtrace.sources.sinks import materialize, read_stage, write_table
+from costtrace.sources.sinks import export_delimited, materialize, read_stage, write_table
 
 TEACHER_PAY_COLUMNS = ["district_id", "school_year", "teacher_id", "employee_id", "pay_s",
                        "pay_b", "pay_o", "pay_nb", "pay_s_b", "pay_total", "license_level",
@@ -259,16 +259,31 @@ def class_stage(t: Tables, teacher_pay: DataFrame, flagged: DataFrame,
     return ClassStage(costed=costed, final_payroll=final, conservation=check)
 
 
-def class_review(t: Tables, costed: DataFrame) -> DataFrame:
-    """The class review extract: each costed enrolment with its course,
-    demographic labels and its class's modal grade."""
-    modal = classes.class_modal_grade(t.enrolment).select("class_id", "modal_grade")
-    detail = t.enrolment.select("enrolment_id", "core_code", "subject", "subject2",
-                                "school_course_title", "grade_level",
-                                *labels.demographic_columns())
-    return costed.join(detail, "enrolment_id", "left").join(modal, "class_id", "left")
-
+def class_review(t: Tables, costed: DataFrame, teacher_pay: DataFrame) -> DataFrame:
+    """The class review: each costed enrolment with its labels, its teacher's pay of the year and its
+    class's usual grade, for finding classes to correct or exclude.
 
+    ``inst_totalcomp`` is what the teacher earned in class that year, on all their rows: 0 where the
+    teacher is excluded, null where no employee is linked."""
+    keys = ["district_id", "school_year", "teacher_id"]
+    excluded = classes.teacher_exclusions(t.enrolment, t.exclusions).select(*keys, F.lit(True).alias("excluded"))
+    pay = teacher_pay.groupBy(*keys).agg(F.sum("pay_s_b").cast("decimal(18,2)").alias("comp"))
+    detail = t.enrolment.select("enrolment_id", "school_course_title", "institutional_setting", "grade_level",
+                                "inex_class", *labels.demographic_columns())
+    rows = costed.join(detail, "enrolment_id")
+    usual = group_mode(rows, ["class_id"], "grade_level", alias="grade_level_of_class")
+    schools = expense.crosswalk(t.locations).select("district_id", F.col("location").alias("school_number"), "school_name")
+    return (rows.join(usual, "class_id").join(schools, ["district_id", "school_number"], "left")
+            .join(pay, keys, "left").join(excluded, keys, "left")
+            .withColumns({"inst_totalcomp": F.when(F.col("excluded"), 0).otherwise(F.col("comp")).cast("decimal(18,2)"),
+                          "inex_class": F.when(F.col("excluded"), 0).otherwise(F.col("inex_class"))})
+            .select(*CLASS_REVIEW_COLUMNS))
+
+
+CLASS_REVIEW_COLUMNS = ["enrolment_id", "district_id", "school_year", "school_number", "school_name", "class_id",
+                        "teacher_id", "student_id", "school_course_title", "institutional_setting", "grade_level",
+                        "grade_level_of_class", "low_income_label", "special_ed_label", "ell_label", "wgt", "a_wgtc",
+                        "inst_totalcomp", "inex_class", "inex_viz_class"]
 COSTED_COLUMNS = ["enrolment_id", "district_id", "school_year", "school_number", "student_id",
                   "class_id", "teacher_id", "nstud_class", "wgt_wd", "wgt_std_c", "wgt",
                   "wgt_attend", "included", "a_wgtc", "b_wgtc", "w_wgtc", "a_wgta",
@@ -285,7 +300,7 @@ def run_class_stage(t: Tables, out: str) -> dict[str, str]:
                          ["district_id", "school_year"])
     return {
         "costed_enrolments": costed,
-        "class_review": put(t, class_review(t, read_stage(spark, costed)),
+        "class_review": put(t, class_review(t, read_stage(spark, costed), read_stage(spark, f"{out}/teacher_pay")),
                                     f"{out}/class_review", ["district_id", "school_year"]),
         "final_payroll": put(t, st.final_payroll, f"{out}/final_payroll",
                                      ["district_id", "fiscal_year"]),
@@ -303,27 +318,34 @@ class ExpenseStage:
     matrix: DataFrame          # district, year, location, subcode, total
 
 
-def categorise(t: Tables, merged: DataFrame, steps=None) -> DataFrame:
-    """Default subcode, location names and the ordered reclassification."""
-    rows = expense.with_default_subcode(merged, t.account_chart)
+def describe(t: Tables, rows: DataFrame) -> DataFrame:
+    """Default subcode, chart descriptions and location names of ledger rows."""
+    rows = expense.with_default_subcode(rows, t.account_chart)
     loc = expense.crosswalk(t.locations).withColumnRenamed("location", "u_location")
-    rows = rows.join(loc, ["district_id", "u_location"], "left")
-    return expense.reclassify(rows, steps)
+    return rows.join(loc, ["district_id", "u_location"], "left")
 
 
-def expense_stage(t: Tables, final_payroll: DataFrame, steps=None) -> ExpenseStage:
+def categorise(t: Tables, merged: DataFrame, steps=None) -> DataFrame:
+    """Every merged row described and run through the ordered reclassification,
+    by default the standard steps with the districts' own charts."""
+    if steps is None:
+        steps = expense.standard_steps(t.local_chart)
+    return expense.reclassify(describe(t, expense.mark_pay_groups(merged)), steps)
+
+
+def expense_stage(t: Tables, final_payroll: DataFrame, steps=None, debt: DataFrame | None = None) -> ExpenseStage:
     """Merge payroll into the ledger, categorise every row, add audited
-    adjustments, split transportation and total the matrix."""
+    adjustments, split transportation and total the matrix.  ``debt``: debt
+    adjustments, by default against the categorised ledger."""
     merged = materialize(expense.merge_ledgers(t.ledger, final_payroll), "merged-ledger")
     rows = materialize(categorise(t, merged, steps), "reclassified-ledger")
-    supplements = expense.minor_fund_supplements(t.audited_funds, t.districts) \
-        .withColumn("source", F.lit("audit"))
-    debt = expense.debt_rows(expense.debt_adjustments(t.audited_funds, rows), t.districts) \
-        .withColumn("source", F.lit("audit"))
-    everything = expense.finish_subcodes(
-        rows.unionByName(supplements, allowMissingColumns=True)
-        .unionByName(debt, allowMissingColumns=True))
-    categorised = expense.label_rows(everything, expense.category_labels(t.subcodes))
+    if debt is None:
+        debt = expense.debt_adjustments(t.audited_funds, rows)
+    audits = (expense.minor_fund_supplements(t.audited_funds, t.districts)
+              .unionByName(expense.debt_rows(debt, t.districts)).withColumn("source", F.lit("audit")))
+    defaults = ["default_subcode", "default_source", "program_subcode", "object_subcode", "function_subcode"]
+    categorised = expense.label_rows(expense.finish_subcodes(
+        rows.unionByName(describe(t, audits).drop(*defaults), allowMissingColumns=True)), t.subcodes)
     matrix = expense.spending_matrix(categorised, t.transport_shares)
     return ExpenseStage(categorised=categorised, matrix=matrix)
 
@@ -337,16 +359,19 @@ def run_expense_stage(t: Tables, out: str) -> dict[str, str]:
                                            ["district_id", "fiscal_year"])}
 
 
-def ledger_export(categorised: DataFrame, districts: DataFrame) -> DataFrame:
-    """The categorised ledger in the 40-field export layout."""
-    d = districts.select("district_id", F.col("entity_name").alias("lea_name"),
-                         F.col("district_id").alias("lea_id"),
-                         F.col("district_code").alias("lea_code"))
-    rows = categorised.join(d, "district_id", "left")
-    for f in expense.EXPENSE_EXPORT_FIELDS:
-        if f not in rows.columns:
-            rows = rows.withColumn(f, F.lit(None).cast("string"))
-    return conform(rows, expense.EXPENSE_EXPORT_FIELDS, width=40)
+def export_ledger(t: Tables, categorised: DataFrame, out: str) -> DataFrame:
+    """Export the categorised ledger in the 40-field layout and return it.
+
+    Under ``out``: ``expense_export`` holds one pipe-delimited file per district (folder
+    ``district=``), ``null_keys`` counts rows without location, year or subcode, and ``left_out``
+    names the columns that the layout leaves out.  A field the rows don't have is an error."""
+    rows = expense.export_columns(categorised, t.districts)
+    layout = conform(rows, expense.EXPENSE_EXPORT_FIELDS, width=40)
+    expense.null_keys(rows).write.parquet(f"{out}/null_keys")
+    left_out = [(c,) for c in rows.columns if c not in layout.columns]
+    t.spark.createDataFrame(left_out, "column string").coalesce(1).write.parquet(f"{out}/left_out")
+    export_delimited(rows.select(*layout.columns, F.col("district_id").alias("district")), f"{out}/expense_export", by="district")
+    return layout
 
 
 # --------------------------------------------------------------------------

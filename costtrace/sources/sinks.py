@@ -40,8 +40,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Headered CSV (matrix and audit outputs)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Headered CSV in a new folder (matrix and audit outputs)."""
+    df.write.option("header", True).csv(path)
     return path
 
 
@@ -72,8 +72,11 @@ def clean_delimited(df: DataFrame, sep: str = "|") -> DataFrame:
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = "|",
-                     on_delimiter: str = "replace") -> str:
-    """Delimited export: header, unquoted, null as empty.
+                     on_delimiter: str = "replace", by: str | None = None) -> str:
+    """Delimited export to a new folder: header, unquoted, null as empty.
+
+    With ``by`` there is one file for each value of that column, in a folder named after it; the
+    column itself isn't in the files.  A file is written by one task.
 
     Values holding the delimiter or a line break are replaced by a space
     (``on_delimiter='replace'``) or make the export fail (``'reject'``).
@@ -84,7 +87,8 @@ def export_delimited(df: DataFrame, path: str, sep: str = "|",
             raise ValueError(f"values hold the delimiter or a line break: {found}")
     else:
         df = clean_delimited(df, sep)
-    (df.write.mode("overwrite").option("header", True).option("sep", sep)
+    writer = df.repartition(by).write.partitionBy(by) if by else df.write
+    (writer.option("header", True).option("sep", sep)
      .option("quote", "").option("escape", "").option("nullValue", "").option("emptyValue", "")
      .csv(path))
     return path
