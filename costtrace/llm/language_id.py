@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costtrace.llm.corpus import batch, corpus_table, map_texts
+from costtrace.llm.pretokens import LETTER, character_kinds
 from costtrace.llm.textarrays import Words, mix, per_text, text_bytes
 
 #: Upper ends of UTF-8 lead bytes and the script group that starts there: Latin, Greek, Cyrillic,
@@ -41,6 +42,12 @@ class LanguageModel:
     switch: float
 
 
+def letter_bytes(raw: np.ndarray) -> np.ndarray:
+    """Which bytes of whole texts belong to letters; marks, symbols and emoji are none."""
+    code = np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)
+    return (character_kinds()[code] == LETTER)[np.cumsum((raw & 0xC0) != 0x80) - 1]
+
+
 def folded_trigrams(raw: np.ndarray, slots: int) -> np.ndarray:
     """Slot of the three bytes around every position, in lower case."""
     low = FOLD[raw].astype(np.uint64)
@@ -48,18 +55,19 @@ def folded_trigrams(raw: np.ndarray, slots: int) -> np.ndarray:
     return (mix((around[:-2] * np.uint64(256) + low) * np.uint64(256) + around[2:]) % np.uint64(slots)).astype(np.int64)
 
 
-def learn_languages(docs: DataFrame, slots: int = 1 << 14, switch: float = 12.0, least: int = 1000) -> LanguageModel:
+def learn_languages(docs: DataFrame, slots: int = 1 << 14, switch: float = 12.0, lean: float = 1000) -> LanguageModel:
     """Count trigrams and scripts per language over all rows of `docs` (text, lang).
 
-    Rows without text or lang teach nothing.  A language needs `least` letters.  `switch` is
-    the price of changing language between two words, in units of log probability.
+    Rows without text or lang teach nothing; repeated rows count each time.  Every language with a letter is
+    learnt.  One with few letters leans on all languages together, which count like `lean` letters of its
+    own.  `switch` is the price of changing language between two words, in units of log probability.
     """
     def count(texts: pa.RecordBatch) -> pa.RecordBatch:
         coded = texts.column("lang").dictionary_encode()
         names, lang = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
         raw, bounds = text_bytes(texts.column("text"))
         of = np.repeat(lang, np.diff(bounds))
-        letters = np.flatnonzero(IS_LETTER[raw])
+        letters = np.flatnonzero(letter_bytes(raw))
         size = slots + N_SCRIPTS
         n = np.bincount(of[letters] * size + folded_trigrams(raw, slots)[letters], minlength=len(names) * size)
         n += np.bincount(of[letters] * size + slots + SCRIPT[raw[letters]], minlength=len(names) * size)
@@ -70,11 +78,12 @@ def learn_languages(docs: DataFrame, slots: int = 1 << 14, switch: float = 12.0,
     sums = map_texts(known, count, "lang string, slot int, n long", 8 << 20).groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     found = (sums.groupBy("lang").agg(F.sum(F.when(F.col("slot") >= slots, F.col("n"))).alias("letters"),
                                       F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("n"))
-             .where(F.col("letters") >= least).orderBy("lang").collect())
+             .where(F.col("letters") > 0).orderBy("lang").collect())
     counts = np.zeros((len(found), slots + N_SCRIPTS))
     for i, r in enumerate(found):
         counts[i, list(r.n)] = list(r.n.values())
-    smooth = counts[:, :slots] + 0.5
+    together = counts[:, :slots].sum(axis=0) + 0.5
+    smooth = counts[:, :slots] + lean * together / together.sum()
     script = counts[:, slots:] / np.maximum(counts[:, slots:].sum(axis=1, keepdims=True), 1)
     return LanguageModel([r.lang for r in found], np.log(smooth / smooth.sum(axis=1, keepdims=True)).astype(np.float32).T.copy(),
                          script >= 0.01, switch)
@@ -120,7 +129,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def label(texts: pa.RecordBatch) -> pa.RecordBatch:
         words, size = Words(texts.column("text")), len(model.languages)
         n = len(words.count)
-        letter = IS_LETTER[words.raw]
+        letter = letter_bytes(words.raw)
         before = np.concatenate(([0], np.cumsum(letter)))
         letters = before[words.end] - before[words.start]
         scores = np.zeros((len(words.hash), size), np.float32)
@@ -134,9 +143,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         path = viterbi(scores, words.first, model.switch) if size else np.zeros(len(words.hash), np.int16)
         weight = np.bincount(words.doc * (size + 1) + path, letters, n * (size + 1)).reshape(n, size + 1)
         total = weight.sum(axis=1)
-        spoken = per_text(letter & (words.raw < 128), words.bounds) > 0
-        for i in np.flatnonzero(~spoken).tolist():  # few: decide by the characters themselves
-            spoken[i] = any(map(str.isalpha, texts.column("text")[i].as_py() or ""))
+        spoken = per_text(letter, words.bounds) > 0
         named = np.where(spoken & (size > 0), weight[:, :max(size, 1)].argmax(axis=1), size)
         score = np.where(named < size, weight.max(axis=1) / np.maximum(total, 1), 0.0)
         change = np.ones(len(path), bool)

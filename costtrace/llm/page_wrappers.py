@@ -35,6 +35,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr tbody thead caption figcaption pre blockquote".split())
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption".split())
+
 #: Elements that never hold the article, and names in class, id or role that say so.
 BOILERPLATE = frozenset("nav footer aside form head header menu dialog button select".split())
 BOILERPLATE_NAMES = frozenset(
@@ -82,12 +84,13 @@ class Block(NamedTuple):
     path: str
     text: str
     weight: int
+    heading: bool
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The texts of a page in order.  Letters of the main heading weigh ten times as much as others."""
     words: list[str] = []
-    path, weight, linked, letter = "", 0, False, 1
+    path, weight, linked, letter, heading = "", 0, False, 1, False
     for p in pieces(page):
         tag = p.tag.lstrip("/")
         if tag == "#":
@@ -100,10 +103,10 @@ def blocks(page: str) -> Iterator[Block]:
             linked = p.tag == "a"
         elif tag not in INLINE:
             if text := " ".join("".join(words).split()):
-                yield Block(path, text, weight)
-            words, weight, linked, letter = [], 0, False, 10 if p.tag == "h1" else 1
+                yield Block(path, text, weight, heading)
+            words, weight, linked, letter, heading = [], 0, False, 10 if p.tag == "h1" else 1, p.tag in HEADINGS
     if text := " ".join("".join(words).split()):
-        yield Block(path, text, weight)
+        yield Block(path, text, weight, heading)
 
 
 @lru_cache(1 << 16)
@@ -149,14 +152,29 @@ def text_key(*parts: str) -> int:
     return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def own_texts(found: list[Block], template: Collection[int]) -> list[Block]:
+    """The texts of a page that aren't its host's template's.
+
+    A heading right above own text, in its container or one within, is the article's, though
+    other articles have the same, as recipes have "Ingredients".
+    """
+    own: list[Block] = []
+    below = None
+    for b in reversed(found):
+        leads = b.heading and own and own[-1] is below and below.path.startswith(b.path)
+        if leads or text_key(slot(b.path), b.text) not in template:
+            own.append(b)
+        below = b
+    return own[::-1]
+
+
 def article(page: str, template: Collection[int] = ()) -> str:
     """The main text of a page, one block a line; `template` has the keys of its host's template texts.
 
     A page that has only template text keeps it.
     """
     found = without_boilerplate(page)
-    own = [b for b in found if text_key(slot(b.path), b.text) not in template] if template else found
-    own = own or found
+    own = own_texts(found, template) or found
     whole = [b for b in own if any(c.partition(".")[0] in ("article", "main") for c in b.path.split("/"))]
     if not whole:
         held = held_weight(own)

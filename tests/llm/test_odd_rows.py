@@ -221,6 +221,13 @@ def test_template_text_inside_articles_is_left_out(spark):
         f"Story number {i}." for i in [*range(6), *[6] * 9]]
 
 
+def test_headings_that_articles_share_stay(spark):
+    # Invented recipes.
+    page = "<title>{0}</title><article><h1>Dish {0}</h1><h2>Ingredients</h2><ul><li>{0} eggs</ul><h2>Method</h2><p>Boil {0} minutes<h2>Tell your friends</h2></article>"
+    assert articles(spark, [("http://a.example/", page.format(i)) for i in range(6)]) == [
+        f"Dish {i}\nIngredients\n{i} eggs\nMethod\nBoil {i} minutes" for i in range(6)]
+
+
 def test_every_part_of_an_article_is_kept(spark):
     # Invented pages without an article element.
     parts = "<body><div class=post><h1>Title</h1><div class=intro>Intro.</div><div class=body>{}</div></div><div class=more><a>Read on</a></div>"
@@ -264,6 +271,14 @@ def test_languages_of_held_out_documents(spark, corpus, docs):
     assert {r.language for r in untaught.select("language").collect()} == {"und"}
 
 
+def test_small_languages_and_emoji(spark):
+    # Little invented text in Russian and Korean next to much in English.
+    taught = [("the cat sat on the mat " * 3000, "en"), ("кот и дом", "ru"), ("고양이가 집에 있다", "ko")]
+    model = language_id.learn_languages(spark.createDataFrame(taught, "text string, lang string"))
+    asked = spark.createDataFrame([("the cat " + "\U0001f600" * 8,), ("дом и кот",), ("집에 고양이가",), ("\U0001f600 ☃",)], "text string").coalesce(1)
+    assert [r.language for r in language_id.label_languages(asked, model).collect()] == ["en", "ru", "ko", "und"]
+
+
 def test_more_than_128_languages():
     scores = np.zeros((6, 300), np.float32)
     scores[[0, 1, 2], 299] = scores[[3, 4, 5], 140] = 50
