@@ -20,7 +20,7 @@ from typing import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costtrace.functions.codes import digits_int, location_code, program_code, sum_money
+from costtrace.functions.codes import digits_int, div, location_code, program_code, sum_money
 from costtrace.operators.frames import union_all
 
 # Object codes of instructional supplies.
@@ -592,6 +592,32 @@ def null_keys(rows: DataFrame, keys: Sequence[str] = ("u_location", "fiscal_year
             .agg(F.count("*").alias("rows"), sum_money("total").alias("total")))
 
 
+def category_report(matrix: DataFrame, subcodes: DataFrame, enrolment: DataFrame) -> DataFrame:
+    """Spending at every level of the category tree, by year, per district and (null district) for all.
+
+    ``level`` is 'subcode', 'parent', 'category' or 'total'.  ``share`` is the part of the district-year's
+    total, ``per_student`` the money per enrolled student.  All levels come from one grouping, so
+    they add up."""
+    tree = subcodes.select("subcode", "reporting_category", "parent_code")
+    levels = {"subcode": ["reporting_category", "parent_code", "subcode"], "parent": ["reporting_category", "parent_code"],
+              "category": ["reporting_category"], "total": []}
+    areas = (["district_id", "fiscal_year"], ["fiscal_year"])
+    level = (F.when(F.grouping("subcode") == 0, "subcode").when(F.grouping("parent_code") == 0, "parent")
+             .when(F.grouping("reporting_category") == 0, "category").otherwise("total"))
+    sums = (matrix.join(tree, "subcode", "left")
+            .groupingSets([[*area, *keys] for area in areas for keys in levels.values()],
+                          "district_id", "fiscal_year", *levels["subcode"])
+            .agg(level.alias("level"), F.sum("total").cast("decimal(18,2)").alias("total")))
+    people = enrolment.select("district_id", F.col("school_year").alias("fiscal_year"), "student_id").distinct()
+    students = (people.groupingSets(list(areas), "district_id", "fiscal_year")
+                .agg(F.count_distinct("student_id").alias("students")))
+    whole = sums.where("level = 'total'").select("district_id", "fiscal_year", F.col("total").alias("whole"))
+    rows = _join_groups(_join_groups(sums, whole, ["district_id", "fiscal_year"]), students, ["district_id", "fiscal_year"])
+    count = F.coalesce("students", F.lit(0)).cast("long")
+    return rows.select("district_id", "fiscal_year", "level", *levels["subcode"], "total", div("total", "whole").alias("share"),
+                       count.alias("students"), div("total", count).alias("per_student"))
+
+
 def chart_conflicts(local_chart: DataFrame, chart: DataFrame) -> DataFrame:
     """Programs in a district's use whose own chart and the standard chart name different
     subcodes.  Program updates of later years don't count as standard."""

@@ -178,6 +178,28 @@ SELECT district_id, fiscal_year, location, subcode, CAST(sum(total) AS DECIMAL(1
 FROM rows GROUP BY ALL
 """
 
+CATEGORY_SPENDING_REPORT_SQL = f"""
+WITH m AS (SELECT m.*, s.reporting_category, s.parent_code FROM ({SPENDING_MATRIX_SQL}) m LEFT JOIN subcodes s USING (subcode)),
+areas AS (SELECT * FROM m UNION ALL SELECT * REPLACE (CAST(NULL AS BIGINT) AS district_id) FROM m),
+r AS (
+  SELECT district_id, fiscal_year, 'subcode' AS level, reporting_category, parent_code, subcode, sum(total) AS total
+  FROM areas GROUP BY ALL
+  UNION ALL SELECT district_id, fiscal_year, 'parent', reporting_category, parent_code, NULL, sum(total) FROM areas GROUP BY ALL
+  UNION ALL SELECT district_id, fiscal_year, 'category', reporting_category, NULL, NULL, sum(total) FROM areas GROUP BY ALL
+  UNION ALL SELECT district_id, fiscal_year, 'total', NULL, NULL, NULL, sum(total) FROM areas GROUP BY ALL
+), n AS (
+  SELECT r.*, (SELECT sum(total) FROM areas b WHERE b.fiscal_year = r.fiscal_year
+               AND b.district_id IS NOT DISTINCT FROM r.district_id) AS whole,
+         (SELECT count(DISTINCT student_id) FROM enrolment e WHERE e.school_year = r.fiscal_year
+          AND (r.district_id IS NULL OR e.district_id = r.district_id)) AS students
+  FROM r
+)
+SELECT district_id, fiscal_year, level, reporting_category, parent_code, subcode, CAST(total AS DECIMAL(18,2)) AS total,
+       CAST(total AS DOUBLE) / nullif(CAST(whole AS DOUBLE), 0) AS share, students,
+       CAST(total AS DOUBLE) / nullif(students, 0) AS per_student
+FROM n
+"""
+
 CATEGORY_LABELS_SQL = """
 WITH s AS (
   SELECT subcode, expense_category, parent_code, parent_name, reporting_category FROM subcodes
@@ -470,6 +492,11 @@ def top_payees(spark: SparkSession, root: str) -> DataFrame:
     return s.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= 10)
 
 
+def category_spending_report(spark: SparkSession, root: str) -> DataFrame:
+    """What was spent at every level of the category tree, per district and for all together."""
+    return expense.category_report(spending_matrix(spark, root), Tables(spark, root).subcodes, Tables(spark, root).enrolment)
+
+
 SUGGESTION_KEY = ["district_id", "fiscal_year", "txn_id", "u_fund", "u_location", "u_program",
                   "u_function", "u_object", "description"]
 

@@ -419,17 +419,19 @@ def student_stage(t: Tables, matrix: DataFrame, teacher_pay: DataFrame | None,
 
 
 def student_export(t: Tables, st: StudentStage, teacher_pay: DataFrame) -> DataFrame:
-    """One wide row per enrolment: keys, labels, totals and one cost column
-    per subcode of the catalogue (teacher pay as P99)."""
+    """One wide row per enrolment: keys, labels, cleaned scores, totals, one cost column per
+    subcode of the catalogue (teacher pay as P99) and one per reporting category."""
     pay = teacher_pay.join(t.enrolment.select("enrolment_id"), "enrolment_id") \
         .select("enrolment_id", F.lit("P99").alias("subcode"),
                 F.coalesce("teacher_pay", F.lit(0.0)).alias("cost"))
     long = st.costs.select("enrolment_id", "subcode", "cost").unionByName(pay)
-    wide, _ = costs.wide_costs(long, t.subcodes)
+    wide, costed = costs.wide_costs(long, t.subcodes)
+    wide = wide.select("*", *costs.category_columns(t.subcodes, costed))
+    scores = labels.clean_scores(t.enrolment).drop("district_id", "school_year", "student_id")
     keys = t.enrolment.select("enrolment_id", "district_id", "school_year", "school_number",
                               "student_id", "class_id", "teacher_id", "grade_level",
-                              *labels.demographic_columns(), *labels.proficiency_columns())
-    out = (keys.join(st.totals.drop("district_id", "school_year", "school_number", "student_id",
+                              *labels.demographic_columns())
+    out = (keys.join(scores, "enrolment_id", "left").join(st.totals.drop("district_id", "school_year", "school_number", "student_id",
                                 "class_id"), "enrolment_id", "left")
            .join(wide, "enrolment_id", "left"))
     return out

@@ -6,8 +6,9 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from costtrace.operators import classes, expense, linkage
+from costtrace.operators import classes, expense, labels, linkage
 from costtrace.operators.frames import decompose, recompose
+from costtrace.plans import expense as expense_jobs
 from costtrace.plans import intake, readiness, runs, stages
 from costtrace.plans.payroll import flagged_of
 from costtrace.sources import SCHEMAS, Tables, read_optional
@@ -141,3 +142,28 @@ def test_class_review_shows_the_pay_that_was_spread(spark, odd):
     off = (rows.where("inex_class = 1").groupBy("district_id", "school_year", "teacher_id")
            .agg(F.sum("a_wgtc").alias("spread"), F.max("inst_totalcomp").alias("comp")).where("spread > 0 AND abs(spread - comp) > 0.01"))
     assert off.isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_category_report_matches_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same(expense_jobs.category_spending_report(spark, root), duck(root), expense_jobs.CATEGORY_SPENDING_REPORT_SQL)
+
+
+def test_scores_are_cleaned_by_subject_and_filled(spark):
+    # Made-up scores of one student: two rows at the usual school and one elsewhere, and a row without a student.
+    rows = [(1, 1, 2020, "100", 5, "Math", None, 40.0, 50.0, None, 1.5), (2, 1, 2020, "100", 5, "Science", 2.6, None, None, None, None),
+            (3, 1, 2020, "200", 5, "Art", None, None, None, None, None), (4, 1, 2020, "100", None, "Math", None, 7.0, 8.0, None, None)]
+    table = spark.createDataFrame(rows, "enrolment_id long, district_id long, school_year int, school_number string, student_id long, "
+                                        "subject string, lprof double, lsgp double, msgp double, ssgp double, mprof double").withColumn("sprof", F.lit(None).cast("double"))
+    got = {r.enrolment_id: (r.school_number_mode, r.lprof, r.mprof, r.lsgp, r.lprof_l) for r in labels.clean_scores(table).collect()}
+    assert got[1] == got[2] == got[3] == ("100", 2.6, 1.5, 40.0, "Proficient")
+    assert got[4][1:] == (None, None, 7.0, "No Score")
+
+
+def test_the_student_export_has_its_categories(spark, sf001):
+    export = runs.student_cost_build(spark, sf001)
+    categories = [c for c in export.columns if c.startswith("category_")]
+    gap = F.abs(sum((F.col(c) for c in categories), F.col("P99")) - F.col("total_expense_c"))
+    assert "category_operations" in categories and export.where(gap > F.greatest(F.lit(0.01), 1e-9 * F.col("total_expense_c"))).isEmpty()
+    assert {"sgp", "lprof_l", "school_number_mode"} <= set(export.columns)
