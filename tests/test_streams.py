@@ -58,6 +58,18 @@ def test_restart_counts_each_file_once_and_late_postings(spark, sf001):
                 keys=["district_id", "fiscal_year", "u_fund", "location"])
 
 
+def test_a_job_resumes_from_its_state(spark, sf001, tmp_path):
+    lines = spark.read.schema(SCHEMAS["payroll"]).parquet(table_path(sf001, "payroll"))
+    first, later = F.col("district_id") < 1005, F.col("district_id") >= 1005
+    lines.where(first).coalesce(1).write.parquet(str(tmp_path / "payroll.parquet"))
+    some = jobs.payroll_stream_employee_totals(spark, str(tmp_path), str(tmp_path / "state"))
+    assert some.where(later).isEmpty() and not some.isEmpty()
+    lines.where(later).coalesce(1).write.mode("append").parquet(str(tmp_path / "payroll.parquet"))
+    for _ in range(2):  # the second time without new files
+        got = jobs.payroll_stream_employee_totals(spark, str(tmp_path), str(tmp_path / "state"))
+        assert_same(got, duck(sf001), jobs.PAYROLL_STREAM_EMPLOYEE_TOTALS_SQL, keys=["district_id", "fiscal_year", "employee_id"])
+
+
 def test_replayed_enrolment_records_change_nothing(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="stream-")
     incoming = os.path.join(scratch, "enrolment.parquet")
