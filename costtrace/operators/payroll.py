@@ -9,11 +9,13 @@ salary, ``B`` benefits, ``O`` other pay, ``NB`` other benefits.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costtrace.functions.codes import digits_int, pad_code, sum_money
-from costtrace.operators.frames import group_mode
+from costtrace.operators.frames import group_mode, union_all
 
 LINE_KEYS = ["district_id", "fiscal_year", "employee_id", "name", "account_no",
              "description", "job_desc", "state_id"]
@@ -36,6 +38,23 @@ def canonical_names(payroll: DataFrame) -> DataFrame:
                              F.sum("__n").alias("lines")])
 
 
+def local_descriptions(payroll: DataFrame) -> list[str]:
+    """Description columns that a district delivers beyond the usual ones, in any case."""
+    return [c for c in payroll.columns if "desc" in c.lower() and c.lower() not in LINE_KEYS]
+
+
+def combine_deliveries(deliveries: Sequence[DataFrame]) -> DataFrame:
+    """One payroll table from deliveries with different columns, in any order and case.
+
+    The usual columns are required.  Every other column with DESC in its name is kept as it is, null
+    where a delivery lacks it; the rest is left out.  Deliveries with the same columns are best read as one."""
+    parts = []
+    for df in deliveries:
+        df = df.toDF(*[c.lower() for c in df.columns])
+        parts.append(df.select(*LINE_KEYS, "amount", *local_descriptions(df)))
+    return union_all(parts)
+
+
 def collapse(payroll: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Canonical names in place, then one row per combination of all
     non-amount columns (null equal to null) with the exact amount sum and
@@ -44,7 +63,7 @@ def collapse(payroll: DataFrame, names: DataFrame | None = None) -> DataFrame:
     lines = (payroll.drop("name")
              .join(names.select("district_id", "employee_id", F.col("canonical_name").alias("name")),
                    ["district_id", "employee_id"], "left"))
-    return lines.groupBy(*LINE_KEYS).agg(
+    return lines.groupBy(*LINE_KEYS, *local_descriptions(payroll)).agg(
         F.sum("amount").cast("decimal(18,2)").alias("amount"),
         F.count(F.lit(1)).alias("lines"))
 

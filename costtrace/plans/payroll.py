@@ -372,10 +372,11 @@ def match_crosswalk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flagged_of(t: Tables) -> DataFrame:
+    """Flagged payroll; description columns that only some districts deliver come last."""
     linked = matches_of(t).select("district_id", F.col("school_year").alias("fiscal_year"),
                                   "employee_id")
     flagged = payroll.flag_payroll(payroll.collapse(t.payroll), t.account_chart, linked)
-    return flagged.select(*payroll.FLAGGED_COLUMNS)
+    return flagged.select(*payroll.FLAGGED_COLUMNS, *payroll.local_descriptions(t.payroll))
 
 
 def flagged_payroll(spark: SparkSession, root: str) -> DataFrame:

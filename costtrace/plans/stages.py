@@ -112,7 +112,7 @@ def payroll_stage(t: Tables, matches: DataFrame | None = None,
         flagged = payroll.flag_payroll(
             payroll.collapse(t.payroll, names), t.account_chart,
             links.select("district_id", F.col("school_year").alias("fiscal_year"),
-                         "employee_id")).select(*payroll.FLAGGED_COLUMNS)
+                         "employee_id")).select(*payroll.FLAGGED_COLUMNS, *payroll.local_descriptions(t.payroll))
     per_employee = pay_sums(flagged.withColumnRenamed("fiscal_year", "school_year"),
                             ["district_id", "school_year", "employee_id"])
     linked_sums = links.join(per_employee, ["district_id", "school_year", "employee_id"], "left")
@@ -174,7 +174,8 @@ def payroll_stage_with_ids(t: Tables) -> PayrollStage:
                  .agg(F.min("school_year").alias("first_year"),
                       F.max("school_year").alias("last_year")))
     return PayrollStage(
-        teacher_pay=pay, flagged=flagged.select(*payroll.FLAGGED_COLUMNS), links=links,
+        teacher_pay=pay, links=links,
+        flagged=flagged.select(*payroll.FLAGGED_COLUMNS, *payroll.local_descriptions(t.payroll)),
         crosswalk=crosswalk,
         outliers=payroll.pay_outliers(payroll.typed_lines(t.payroll, t.account_chart), names),
         reconciliation=payroll.reconcile_payroll(payroll.with_segments(t.payroll), t.ledger))

@@ -136,6 +136,12 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables, with some taken from elsewhere."""
+        other = Tables(self.spark, self.root)
+        other._cache = {**self._cache, **tables}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

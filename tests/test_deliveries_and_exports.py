@@ -6,7 +6,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from costtrace.operators import classes, expense, labels, linkage
+from costtrace.operators import classes, expense, labels, linkage, payroll
 from costtrace.operators.frames import decompose, recompose
 from costtrace.plans import expense as expense_jobs
 from costtrace.plans import intake, readiness, runs, stages
@@ -167,3 +167,15 @@ def test_the_student_export_has_its_categories(spark, sf001):
     gap = F.abs(sum((F.col(c) for c in categories), F.col("P99")) - F.col("total_expense_c"))
     assert "category_operations" in categories and export.where(gap > F.greatest(F.lit(0.01), 1e-9 * F.col("total_expense_c"))).isEmpty()
     assert {"sgp", "lprof_l", "school_number_mode"} <= set(export.columns)
+
+
+def test_deliveries_keep_their_own_descriptions(spark):
+    # Made-up payroll lines of two districts with different columns.
+    usual = ["1", "2020", "e", "n", "a", "d", "j", None]
+    one = spark.createDataFrame([("Old Mill", *usual, "1.00", "x")], "SITE_Desc string, " + ", ".join(
+        f"{c.upper()} string" for c in payroll.LINE_KEYS) + ", AMOUNT string, OTHER string")
+    two = spark.createDataFrame([("2.00", *usual)], "amount string, " + ", ".join(f"{c} string" for c in payroll.LINE_KEYS))
+    both = payroll.combine_deliveries([one, two])
+    assert both.columns == [*payroll.LINE_KEYS, "amount", "site_desc"]
+    assert {(r.amount, r.site_desc) for r in both.collect()} == {("1.00", "Old Mill"), ("2.00", None)}
+    assert {r.site_desc for r in payroll.collapse(both).collect()} == {"Old Mill", None}
