@@ -20,7 +20,7 @@ from costtrace.plans.expense import ledger_defaults
 from costtrace.plans.payroll import flagged_of
 from costtrace.session import new_subdir, work_dir
 from costtrace.sources import Tables
-from costtrace.sources.sinks import read_stage, write_csv, write_table
+from costtrace.sources.sinks import materialize, read_stage, write_csv, write_table
 
 CHECK_TABLE_COLUMNS = ["district_id", "fiscal_year", "lines", "employees", "total_pay",
                        "salary_pay", "benefit_pay"]
@@ -38,21 +38,21 @@ def standin_matrix(t: Tables) -> DataFrame:
 
 
 def _student_stage(t: Tables, teacher_pay: DataFrame | None = None) -> stages.StudentStage:
-    return stages.student_stage(t, standin_matrix(t), teacher_pay)
+    return stages.student_stage(t, materialize(standin_matrix(t), "standin-matrix"), teacher_pay)
 
 
 def eligibility_weights(spark: SparkSession, root: str) -> DataFrame:
     """Every enrolment's weight for each subcode whose rule it meets (long)."""
     t = Tables(spark, root)
     rows = costs.rule_inputs(t.enrolment, t.student_services)
-    return costs.long_weights(rows)
+    return rules.eligibility_weights(rows, keep=costs.ROW_KEYS)
 
 
 def local_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Each school location's money per subcode spread over the school's
     eligible enrolments by rule weight."""
     st = _student_stage(Tables(spark, root))
-    return st.costs.where(F.col("local_cost") != 0).select(
+    return costs.each_share(st.costs).where(F.col("local_cost") != 0).select(
         "enrolment_id", "district_id", "school_year", "school_number", "subcode", "weight",
         "local_cost")
 
@@ -61,7 +61,7 @@ def district_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Money of locations without students pooled per year and subcode and
     spread over the district's eligible enrolments."""
     st = _student_stage(Tables(spark, root))
-    return st.costs.where(F.col("district_cost") != 0).select(
+    return costs.each_share(st.costs).where(F.col("district_cost") != 0).select(
         "enrolment_id", "district_id", "school_year", "subcode", "weight", "district_cost")
 
 
@@ -86,11 +86,7 @@ def category_completion(spark: SparkSession, root: str) -> DataFrame:
     where unused, so every district exports the same columns."""
     t = Tables(spark, root)
     st = _student_stage(t)
-    wide, _ = costs.wide_costs(st.costs.select("enrolment_id", "subcode", "cost"), t.subcodes)
-    keys = t.enrolment.select("enrolment_id", "district_id", "school_year")
-    cols = [c for c in wide.columns if c != "enrolment_id"]
-    out = keys.join(wide, "enrolment_id", "left")
-    return out.fillna(0.0, cols)
+    return st.costs.select("enrolment_id", "district_id", "school_year", *costs.subcode_columns(st.spent.subcodes, t.subcodes))
 
 
 def ledger_reclassification(spark: SparkSession, root: str) -> DataFrame:
@@ -237,4 +233,4 @@ def category_allocation_profile(spark: SparkSession, root: str) -> DataFrame:
     category, students without a share counting as 0."""
     t = Tables(spark, root)
     st = _student_stage(t)
-    return costs.allocation_profile_by_category(st.rollup, t.enrolment, t.subcodes)
+    return costs.allocation_profile_by_category(st.costs, st.spent.subcodes, t.subcodes)

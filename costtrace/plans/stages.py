@@ -11,6 +11,7 @@ stop replaces a district's rows rather than appending to them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -381,11 +382,30 @@ def export_ledger(t: Tables, categorised: DataFrame, out: str) -> DataFrame:
 
 @dataclass
 class StudentStage:
-    costs: DataFrame           # enrolment x subcode: weight, local, district cost
-    pools: DataFrame           # per pool: money, allocated, residual
-    rollup: DataFrame          # enrolment x category: cost
-    totals: DataFrame          # per enrolment: totals and capital bases
-    weights: DataFrame
+    """The costs of all enrolments, and the reports drawn from them when they are asked for."""
+    spent: costs.SubcodeCosts
+    catalogue: DataFrame       # the subcode catalogue
+    teacher_pay: DataFrame     # enrolment_id, teacher_pay
+
+    @property
+    def costs(self) -> DataFrame:
+        """One row per enrolment with its share in every subcode, as arrays."""
+        return self.spent.rows
+
+    @cached_property
+    def pools(self) -> DataFrame:
+        """Per pool: money, allocated, residual."""
+        return costs.subcode_pools(self.spent)
+
+    @cached_property
+    def rollup(self) -> DataFrame:
+        """Cost per enrolment and category."""
+        return costs.rollup_costs(self.spent.rows, self.spent.subcodes, self.catalogue)
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """Per enrolment: totals and capital bases."""
+        return costs.cost_totals(self.spent.rows, self.spent.subcodes, self.catalogue, self.teacher_pay)
 
 
 def student_stage(t: Tables, matrix: DataFrame, teacher_pay: DataFrame | None,
@@ -396,38 +416,27 @@ def student_stage(t: Tables, matrix: DataFrame, teacher_pay: DataFrame | None,
     enrolment_id, teacher_pay (null when stage two is not available).
     ``grades``: course grade points, which one eligibility rule reads.
 
-    The rule inputs, the long weights and the costs are each written once
-    to the shared working folder and read back: every later step reads
-    them several times, and recomputing them would repeat the weighting
-    joins and the rule evaluation.  With ``costs_table`` the costs are
-    written there (by district and year) as the stage's own table."""
-    rows = materialize(costs.rule_inputs(t.enrolment, t.student_services, grades), "rule-inputs")
-    weights = materialize(costs.long_weights(rows, matrix, rules or costs.STANDARD_RULES),
-                          "eligibility-weights")
-    schools = t.enrolment.select("district_id", "school_year", "school_number").distinct()
-    c, rates = costs.allocate_subcodes(matrix, weights, schools)
-    if costs_table is None:
-        c = materialize(c, "subcode-costs")
-    else:
-        c = read_stage(t.spark, put(t, c, costs_table, ["district_id", "school_year"]))
-    pools = costs.subcode_pools(c, rates)
-    rollup = costs.rollup_costs(c, t.subcodes)
+    The enrolments' rule weights and their costs are each written once and
+    read back, because later steps read them several times.  With
+    ``costs_table`` the costs are written there (by district and year) as the
+    stage's own table."""
+    inputs = costs.rule_inputs(t.enrolment, t.student_services, grades)
+    write = None
+    if costs_table is not None:
+        def write(rows):
+            return read_stage(t.spark, put(t, rows, costs_table, ["district_id", "school_year"]))
+    spent = costs.spread(inputs, matrix, rules or costs.STANDARD_RULES, write)
     if teacher_pay is None:
         teacher_pay = t.enrolment.select("enrolment_id", F.lit(None).cast("double")
                                          .alias("teacher_pay"))
-    totals = costs.cost_totals(rollup, t.enrolment, teacher_pay, rows)
-    return StudentStage(costs=c, pools=pools, rollup=rollup, totals=totals, weights=weights)
+    return StudentStage(spent, t.subcodes, teacher_pay)
 
 
-def student_export(t: Tables, st: StudentStage, teacher_pay: DataFrame) -> DataFrame:
+def student_export(t: Tables, st: StudentStage) -> DataFrame:
     """One wide row per enrolment: keys, labels, cleaned scores, totals, one cost column per
     subcode of the catalogue (teacher pay as P99) and one per reporting category."""
-    pay = teacher_pay.join(t.enrolment.select("enrolment_id"), "enrolment_id") \
-        .select("enrolment_id", F.lit("P99").alias("subcode"),
-                F.coalesce("teacher_pay", F.lit(0.0)).alias("cost"))
-    long = st.costs.select("enrolment_id", "subcode", "cost").unionByName(pay)
-    wide, costed = costs.wide_costs(long, t.subcodes)
-    wide = wide.select("*", *costs.category_columns(t.subcodes, costed))
+    wide = st.costs.select("enrolment_id", *costs.subcode_columns(st.spent.subcodes, t.subcodes),
+                           *costs.category_columns(st.spent.subcodes, t.subcodes))
     scores = labels.clean_scores(t.enrolment).drop("district_id", "school_year", "student_id")
     keys = t.enrolment.select("enrolment_id", "district_id", "school_year", "school_number",
                               "student_id", "class_id", "teacher_id", "grade_level",
@@ -435,7 +444,7 @@ def student_export(t: Tables, st: StudentStage, teacher_pay: DataFrame) -> DataF
     out = (keys.join(scores, "enrolment_id", "left").join(st.totals.drop("district_id", "school_year", "school_number", "student_id",
                                 "class_id"), "enrolment_id", "left")
            .join(wide, "enrolment_id", "left"))
-    return out
+    return out.withColumn("P99", F.coalesce("teacher_pay", F.lit(0.0)))
 
 
 def run_student_stage(t: Tables, out: str) -> dict[str, str]:
@@ -448,7 +457,7 @@ def run_student_stage(t: Tables, out: str) -> dict[str, str]:
     paths = {
         "student_costs": c,
         "allocation_pools": put(t, st.pools, f"{out}/allocation_pools"),
-        "student_export": put(t, student_export(t, st, pay), f"{out}/student_export",
+        "student_export": put(t, student_export(t, st), f"{out}/student_export",
                                       ["district_id", "school_year"]),
     }
     return paths
@@ -476,7 +485,7 @@ def run_summary(spark: SparkSession, out: str, districts: DataFrame | None = Non
         .agg(F.sum("total").cast("double").alias("matrix_total"))
     given = read_stage(spark, f"{out}/student_costs", districts).groupBy(
         "district_id", F.col("school_year").alias("fiscal_year")).agg(
-        F.sum("cost").alias("given"))
+        F.sum(F.aggregate("costs", F.lit(0.0), lambda total, cost: total + F.coalesce(cost, F.lit(0.0)))).alias("given"))
     stranded = read_stage(spark, f"{out}/allocation_pools", districts).groupBy("district_id", "fiscal_year") \
         .agg(F.sum("residual").alias("stranded"))
     pay = read_stage(spark, f"{out}/costed_enrolments", districts).groupBy(

@@ -15,7 +15,7 @@ from costtrace.sources.sinks import export_delimited, read_stage, write_table
 def test_subcode_allocation_conserves_money(spark, sf001):
     t = Tables(spark, sf001)
     st = stages.student_stage(t, runs.standin_matrix(t), None)
-    given = st.costs.agg(F.sum("cost")).first()[0]
+    given = costs.each_share(st.costs).agg(F.sum("cost")).first()[0]
     pools = st.pools.agg(F.sum("money"), F.sum("allocated"), F.sum("residual")).first()
     money = runs.standin_matrix(t).agg(F.sum("total")).first()[0]
     assert abs(float(money) - pools[0]) < 1e-6 * abs(float(money))
@@ -113,14 +113,60 @@ def test_rerun_leaves_no_old_rows_of_its_districts(spark):
     assert {(r.district_id, r.fiscal_year, r.x) for r in read_stage(spark, path).collect()} == set(rows)
 
 
-def test_costs_outside_the_catalogue_stay(spark):
-    subcodes = spark.createDataFrame([("A01", "a", "A", "a", "Teaching", None, None, None)],
-                                     "subcode string, expense_category string, parent_code string, parent_name string, "
-                                     "reporting_category string, course_subject string, allocated_to string, why string")
-    given = spark.createDataFrame([(1, "A01", 2.0), (1, "Q77", 3.0)], "enrolment_id long, subcode string, cost double")
-    row = costs.wide_costs(given, subcodes)[0].first()
-    assert (row["A01"], row["Q77"]) == (2.0, 3.0)
-    enrol = spark.createDataFrame([(1, 1, 2020, "100", 9)], "enrolment_id long, district_id long, school_year int, "
-                                                            "school_number string, student_id long")
-    profile = costs.allocation_profile_by_category(costs.rollup_costs(given, subcodes), enrol, subcodes)
-    assert {(r.category, r.max_cost) for r in profile.collect()} == {("category:Teaching", 2.0), ("category:Uncategorised", 3.0)}
+INPUTS = ("enrolment_id long, district_id long, school_year int, school_number string, student_id long, class_id long, "
+          "wgt double, grade_level int")
+CATALOGUE = ("subcode string, expense_category string, parent_code string, parent_name string, reporting_category string, "
+             "course_subject string, allocated_to string, why string")
+RULES = [("A01 Q77 D50", "student_id IS NOT NULL", "wgt"), ("G01", "grade_level = 1", "wgt"), ("G02", "grade_level = 2", "1")]
+
+
+def spread_by_hand(spark):
+    """Made-up enrolments, rules and money for the test: school 100 has students 1 and 2, school 200 student 3;
+    location 900 is an office."""
+    inputs = spark.createDataFrame(
+        [(1, 7, 2020, "100", 1, 50, 1.0, 1), (2, 7, 2020, "100", 2, 50, 3.0, 2), (3, 7, 2020, "200", 3, 60, 4.0, 3),
+         (4, 7, 2020, "200", None, 60, 0.0, 1)], INPUTS)
+    matrix = spark.createDataFrame(
+        [(7, 2020, "100", "A01", 40.0), (7, 2020, "900", "A01", 80.0), (7, 2020, "100", "G01", 5.0), (7, 2020, "200", "G01", 6.0),
+         (7, 2020, "200", "Q77", 8.0), (7, 2020, "900", "D50", 16.0), (7, 2020, "100", "W01", 9.0), (7, 2020, "100", None, 2.0)],
+        "district_id long, fiscal_year int, location string, subcode string, total double")
+    catalogue = spark.createDataFrame([("A01", "a", "A", "a", "Teaching", None, None, None), ("G01", "g", "G", "g", "Grades", "x", None, None),
+                                       ("D50", "d", "D", "d", "Capital", None, None, None)], CATALOGUE)
+    return costs.spread(inputs, matrix, RULES), catalogue
+
+
+def test_money_is_spread_by_weight_within_school_and_district(spark):
+    spent, _ = spread_by_hand(spark)
+    got = {(r.enrolment_id, r.subcode): (r.local_cost, r.district_cost) for r in costs.each_share(spent.rows).collect()}
+    assert got == {
+        (1, "A01"): (10.0, 10.0), (2, "A01"): (30.0, 30.0), (3, "A01"): (0.0, 40.0), (1, "G01"): (5.0, 0.0), (4, "G01"): (0.0, 0.0),
+        (1, "Q77"): (0.0, 0.0), (2, "Q77"): (0.0, 0.0), (3, "Q77"): (8.0, 0.0),
+        (1, "D50"): (0.0, 2.0), (2, "D50"): (0.0, 6.0), (3, "D50"): (0.0, 8.0)}
+    # School 200 has no weight in grade 1, and no rule names W01: their money is left.
+    left = {(r.location, r.subcode): r.residual for r in costs.subcode_pools(spent).where("residual <> 0").collect()}
+    assert left == {("200", "G01"): 6.0, ("100", "W01"): 9.0, ("100", None): 2.0}
+
+
+def test_costs_are_summed_by_category_student_and_class(spark):
+    spent, catalogue = spread_by_hand(spark)
+    pay = spark.createDataFrame([(1, 100.0)], "enrolment_id long, teacher_pay double")
+    totals = {r.enrolment_id: r for r in costs.cost_totals(spent.rows, spent.subcodes, catalogue, pay).collect()}
+    one = totals[1]
+    assert (one.total_expense_c, one.capital_cost, one.all_cd, one.course_subject_expense) == (125.0, 2.0, 127.0, 5.0)
+    assert (totals[2].total_expense_s, totals[2].teacher_pay_c, totals[2].total_wgt) == (60.0, 100.0, 4.0)
+    rollup = {(r.enrolment_id, r.category): r.cost for r in costs.rollup_costs(spent.rows, spent.subcodes, catalogue).collect()}
+    assert rollup[3, "category:Uncategorised"] == 8.0 and (2, "category:Grades") not in rollup
+    row = spent.rows.where("enrolment_id = 3").select(*costs.subcode_columns(spent.subcodes, catalogue)).first().asDict()
+    assert row == {"A01": 40.0, "D50": 8.0, "G01": 0.0, "P99": 0.0, "Q77": 8.0}
+    profile = costs.allocation_profile_by_category(spent.rows, spent.subcodes, catalogue).where("school_number = '100'")
+    assert {(r.category, r.max_cost, r.mean_cost) for r in profile.collect()} == {
+        ("category:Teaching", 60.0, 40.0), ("category:Grades", 5.0, 2.5), ("category:Uncategorised", 0.0, 0.0), ("category:Capital", 0.0, 0.0)}
+
+
+def test_no_money_or_no_enrolments_give_no_costs(spark):
+    money = "district_id long, fiscal_year int, location string, subcode string, total double"
+    inputs = spark.createDataFrame([(1, 7, 2020, "100", 1, 50, 1.0, 1)], INPUTS)
+    unpaid = costs.spread(inputs, spark.createDataFrame([], money), RULES)
+    assert unpaid.rows.count() == 1 and costs.each_share(unpaid.rows).count() == 0
+    unspent = costs.spread(inputs.where("false"), spark.createDataFrame([(7, 2020, "100", "A01", 3.0)], money), RULES)
+    assert unspent.rows.count() == 0 and costs.subcode_pools(unspent).first().residual == 3.0
