@@ -204,3 +204,27 @@ def sum_pay_types(lines: DataFrame, keys: list[str]) -> DataFrame:
         sum_money(F.when(t.isin("S", "B"), F.col("amount"))).alias("comp"),
         sum_money(F.when(t == "B", F.col("amount"))).alias("ben"),
         sum_money(F.when(t == "S", F.col("amount"))).alias("wage"))
+
+
+def subject_teaching_costs(costed: DataFrame, enrolment: DataFrame, schools: DataFrame) -> DataFrame:
+    """Teacher pay per student-year of class time, by district, year, school level and subject.
+
+    ``costed``: enrolments with their share of teacher pay; ``schools``: district_id, location, level.
+    Only included classes count.  Class time of teachers whose pay is unknown or 0 is told apart
+    (``unpaid_student_years``), so that it doesn't make a subject look cheap."""
+    keys = ["district_id", "school_year", "level", "subject"]
+    subject = F.when(F.col("subject") == "Math", "Mathematics").otherwise(F.col("subject")).alias("subject")
+    rows = (costed.where("included").join(enrolment.select("enrolment_id", subject), "enrolment_id")
+            .join(schools.select("district_id", F.col("location").alias("school_number"), "level"), ["district_id", "school_number"], "left")
+            .withColumn("level", F.coalesce("level", F.lit("Unmapped"))))
+    paid = F.col("inex_viz_class") == 1
+
+    def total(c: str, which):
+        return F.coalesce(F.sum(F.when(which, F.col(c))), F.lit(0.0))
+
+    return rows.groupBy(*keys).agg(
+        F.count_distinct(F.when(paid, F.col("class_id"))).alias("classes"),
+        F.count_distinct(F.when(paid, F.col("student_id"))).alias("students"),
+        total("wgt", paid).alias("student_years"), total("a_wgtc", paid).alias("teacher_pay"),
+        div(total("a_wgtc", paid), total("wgt", paid)).alias("per_student_year"),
+        total("wgt", ~paid).alias("unpaid_student_years"))

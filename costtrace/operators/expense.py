@@ -63,6 +63,11 @@ def location_mapping(ledger: DataFrame, locations: DataFrame) -> DataFrame:
                       "school_name", "level", "rows", "total")
 
 
+def after_year_end() -> Column:
+    """The first moment after a ledger row's fiscal year; what is posted from then on is late."""
+    return F.make_timestamp_ntz(F.col("fiscal_year"), F.lit(7), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
 def crosswalk(locations: DataFrame) -> DataFrame:
     """One row per district and location with its trimmed name and level."""
     return (locations.select("district_id", location_code("location").alias("location"),

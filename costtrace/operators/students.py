@@ -9,6 +9,8 @@ from costtrace.functions.codes import div, location_code
 from costtrace.operators.allocation import (CoreAllocation, allocate_by_location,
                                             pool_residuals, share_amounts, spending_pools)
 from costtrace.operators.classes import enrolment_weights, weighted_rows
+from costtrace.operators.expense import after_year_end
+from costtrace.operators.frames import with_group_stats
 
 
 def weight_recipients(enrolment: DataFrame) -> DataFrame:
@@ -116,6 +118,51 @@ def student_group_costs(costs: DataFrame, enrolment: DataFrame) -> DataFrame:
     return out.withColumn("per_student", div("cost", "students"))
 
 
+def restated_school_costs(ledger: DataFrame, enrolment: DataFrame) -> DataFrame:
+    """Each school's cost per student as known when the fiscal year ended, and with the postings since.
+
+    Money goes to schools as in ``core_allocation``.  A school's cost is its own money and its
+    weight's part of the district's, so only totals per school are joined.  A school without weight gets nothing."""
+    keys = ["district_id", "school_year", "school_number"]
+    late = F.coalesce(F.col("posting_date") >= after_year_end(), F.lit(False))
+    pools = ledger.groupBy("district_id", F.col("fiscal_year").alias("school_year"), location_code("u_location").alias("school_number")).agg(
+        *[F.coalesce(F.sum(F.when(rows, F.col("total"))).cast("double"), F.lit(0.0)).alias(name) for name, rows in (("closing", ~late), ("late", late))])
+    schools = weight_recipients(enrolment).groupBy(*keys).agg(F.count_distinct("student_id").alias("students"), F.sum("wgt").alias("weight"))
+    places = with_group_stats(schools.join(pools, keys, "full"), ["district_id", "school_year"], [
+        F.sum("weight").alias("all_weight"),
+        *[F.sum(F.when(F.col("students").isNull(), F.col(c))).alias(f"{c}_pool") for c in ("closing", "late")]])
+
+    def cost(name: str):
+        pooled = F.col("weight") * div(f"{name}_pool", "all_weight")
+        return F.when(F.col("weight") != 0, F.coalesce(name, F.lit(0.0))).otherwise(0.0) + F.coalesce(pooled, F.lit(0.0))
+
+    out = places.where("students IS NOT NULL").select(*keys, "students", cost("closing").alias("closing_cost"), cost("late").alias("late_cost"))
+    out = out.withColumn("final_cost", F.col("closing_cost") + F.col("late_cost"))
+    return out.withColumns({"closing_per_student": div("closing_cost", "students"), "final_per_student": div("final_cost", "students")})
+
+
+def teacher_experience_by_group(enrolment: DataFrame, registry: DataFrame) -> DataFrame:
+    """Years of experience of the teachers that each group of students has, against all other students'.
+
+    Means over enrolments in included classes, by ``wgt``.  Experience that the registry doesn't know is left out;
+    ``unknown_share`` tells how much that is."""
+    year = ["district_id", "school_year"]
+    known = registry.groupBy(*year, F.col("person_id").alias("teacher_id")).agg(F.max("nonintern_yrs").cast("double").alias("years"))
+    rows = enrolment_weights(enrolment).where("inex_class = 1 AND teacher_id IS NOT NULL").join(known, [*year, "teacher_id"], "left")
+    groups = F.array(*[F.struct(F.lit(g).alias("group"), F.coalesce(F.expr(c), F.lit(False)).alias("member")) for g, c in GROUPS.items()])
+    weight = F.when(F.col("years").isNotNull(), F.col("wgt"))
+    # One row per student and membership first: distinct students are then a plain count.
+    each = rows.select(*year, "student_id", "wgt", "years", F.inline(groups)).groupBy(*year, "group", "member", "student_id").agg(
+        F.sum("wgt").alias("wgt"), F.sum(weight).alias("known"), F.sum(weight * F.col("years")).alias("years"),
+        F.sum(F.when(F.col("years").isNull(), F.col("wgt"))).alias("unknown"))
+    member = F.col("member")
+    sides = {"member": member, "other": ~member}
+    return each.groupBy(*year, "group").agg(
+        *[F.count(F.when(side, F.col("student_id"))).alias(f"{name}_students") for name, side in sides.items()],
+        *[div(F.sum(F.when(side, F.col("years"))), F.sum(F.when(side, F.col("known")))).alias(f"{name}_experience") for name, side in sides.items()],
+        div(F.coalesce(F.sum("unknown"), F.lit(0.0)), F.sum("wgt")).alias("unknown_share"))
+
+
 def approx_cost_quantiles(year_costs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """10th, 50th and 90th percentile of per-student yearly cost per district
     and year, from a mergeable quantile sketch (rank error about 1/accuracy)."""

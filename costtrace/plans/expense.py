@@ -463,8 +463,7 @@ def spend_review(spark: SparkSession, root: str) -> DataFrame:
 def late_postings(spark: SparkSession, root: str) -> DataFrame:
     """Postings dated after their fiscal year ended, per district and year."""
     ledger = Tables(spark, root).ledger
-    start = F.make_timestamp_ntz(F.col("fiscal_year"), F.lit(7), F.lit(1), F.lit(0), F.lit(0),
-                                 F.lit(0))
+    start = expense.after_year_end()
     late = F.col("posting_date") >= start
     days = F.datediff(F.to_date("posting_date"), F.to_date(start))
     out = ledger.groupBy("district_id", "fiscal_year").agg(

@@ -93,6 +93,39 @@ FROM enrolment e LEFT JOIN g ON g.district_id = e.district_id AND g.school_year
 """
 
 
+RESTATED_SCHOOL_COSTS_SQL = f"""
+WITH c AS ({STUDENT_COST_CORE_SQL.replace("FROM ledger", "FROM ledger WHERE posting_date IS NULL OR posting_date < make_timestamp(fiscal_year, 7, 1, 0, 0, 0)")}),
+l AS ({STUDENT_COST_CORE_SQL.replace("FROM ledger", "FROM ledger WHERE posting_date >= make_timestamp(fiscal_year, 7, 1, 0, 0, 0)")}),
+s AS (
+  SELECT c.district_id, c.school_year, c.school_number, count(DISTINCT c.student_id) AS students,
+         sum(c.total_cost) AS closing_cost, sum(l.total_cost) AS late_cost
+  FROM c JOIN l USING (enrolment_id) GROUP BY ALL
+)
+SELECT *, closing_cost + late_cost AS final_cost, closing_cost / students AS closing_per_student,
+       (closing_cost + late_cost) / students AS final_per_student
+FROM s
+"""
+
+TEACHER_EXPERIENCE_BY_GROUP_SQL = f"""
+WITH r AS (SELECT DISTINCT district_id, school_year, person_id AS teacher_id, nonintern_yrs AS years FROM registry),
+w AS (
+  SELECT w.*, r.years FROM ({ENROLMENT_WEIGHTS_SQL}) w LEFT JOIN r USING (district_id, school_year, teacher_id)
+  WHERE inex_class = 1 AND teacher_id IS NOT NULL
+), g AS (
+  SELECT *, 'low_income' AS "group", coalesce(low_income = 1, false) AS member FROM w
+  UNION ALL SELECT *, 'special_ed', coalesce(special_ed = 'Y', false) FROM w
+  UNION ALL SELECT *, 'ell', coalesce(ell_status = 'Y', false) FROM w
+)
+SELECT district_id, school_year, "group",
+       count(DISTINCT student_id) FILTER (WHERE member) AS member_students,
+       count(DISTINCT student_id) FILTER (WHERE NOT member) AS other_students,
+       {div("sum(wgt * years) FILTER (WHERE member)", "sum(wgt) FILTER (WHERE member AND years IS NOT NULL)")} AS member_experience,
+       {div("sum(wgt * years) FILTER (WHERE NOT member)", "sum(wgt) FILTER (WHERE NOT member AND years IS NOT NULL)")} AS other_experience,
+       {div("coalesce(sum(wgt) FILTER (WHERE years IS NULL), 0)", "sum(wgt)")} AS unknown_share
+FROM g GROUP BY ALL
+"""
+
+
 def student_cost_history(spark: SparkSession, root: str) -> DataFrame:
     """What each student's schooling cost every year and so far, across districts."""
     return students.cost_history(student_year_costs(spark, root))
@@ -117,3 +150,15 @@ def course_grade_points(spark: SparkSession, root: str) -> DataFrame:
     """Each enrolment's grade points in its course, and whether the student is at risk."""
     t = Tables(spark, root)
     return costs.course_grade_points(t.enrolment, t.grades)
+
+
+def restated_school_costs(spark: SparkSession, root: str) -> DataFrame:
+    """How postings after the fiscal year's end change each school's cost per student."""
+    t = Tables(spark, root)
+    return students.restated_school_costs(t.ledger, t.enrolment)
+
+
+def teacher_experience_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """How experienced the teachers of each student group are, against those of other students."""
+    t = Tables(spark, root)
+    return students.teacher_experience_by_group(t.enrolment, t.registry)

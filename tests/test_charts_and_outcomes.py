@@ -16,6 +16,8 @@ CASES = [
      ["district_id", "school_year", "subject"]),
     (outcomes.capital_cost_bases, outcomes.CAPITAL_COST_BASES_SQL, ["enrolment_id"]),
     (outcomes.course_grade_points, outcomes.COURSE_GRADE_POINTS_SQL, ["enrolment_id"]),
+    (outcomes.restated_school_costs, outcomes.RESTATED_SCHOOL_COSTS_SQL, ["district_id", "school_year", "school_number"]),
+    (outcomes.teacher_experience_by_group, outcomes.TEACHER_EXPERIENCE_BY_GROUP_SQL, ["district_id", "school_year", "group"]),
 ]
 
 

@@ -1,5 +1,6 @@
 import pytest
 
+from costtrace.operators import classes
 from costtrace.plans import classes as jobs
 from tests.compare import assert_same, duck
 
@@ -50,3 +51,16 @@ def test_teacher_pay_is_conserved(spark, sf001):
 def test_scores_fill_within_student_year(spark, sf001):
     df = jobs.score_cleaning(spark, sf001)
     assert df.count() == spark.read.parquet(f"{sf001}/enrolment.parquet").count()
+
+
+def test_subjects_are_costed_over_paid_class_time(spark):
+    # Made-up enrolments, pay and schools for the test; teacher pay of class 12 is unknown, class 13 is left out.
+    costed = spark.createDataFrame(
+        [(1, 7, 2020, "100", 11, 1, 0.5, True, 900.0, 1), (2, 7, 2020, "100", 11, None, 0.25, True, 300.0, 1),
+         (3, 7, 2020, "100", 12, 1, 0.5, True, None, 0), (4, 7, 2020, "300", 12, 2, 1.0, True, None, 0), (5, 7, 2020, "100", 13, 3, 1.0, False, None, 0)],
+        "enrolment_id long, district_id long, school_year int, school_number string, class_id long, student_id long, wgt double, "
+        "included boolean, a_wgtc double, inex_viz_class int")
+    enrolment = spark.createDataFrame([(1, "Math"), (2, "Mathematics"), (3, "Mathematics"), (4, None), (5, "Art")], "enrolment_id long, subject string")
+    schools = spark.createDataFrame([(7, "100", "High")], "district_id long, location string, level string")
+    got = {tuple(r) for r in classes.subject_teaching_costs(costed, enrolment, schools).collect()}
+    assert got == {(7, 2020, "High", "Mathematics", 1, 1, 0.75, 1200.0, 1600.0, 0.5), (7, 2020, "Unmapped", None, 0, 0, 0.0, 0.0, None, 1.0)}
