@@ -57,12 +57,13 @@ class DigestIndex:
         """Append the texts of a delivery that the index lacks, each with its smallest id.
 
         A text that came with an earlier delivery keeps the document chosen then.  Adding a delivery
-        again changes nothing, so a stopped run can be repeated.
+        again changes nothing, so a stopped run can be repeated.  Rows are dealt by the number of their
+        bucket, so each bucket gets one file, however many tasks there are.
         """
         known = self.spark.table(self.table).select("digest")
         (digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
          .join(known.hint("merge"), "digest", "left_anti")
-         .repartition(self.buckets, "digest").write.insertInto(self.table))
+         .repartition(self.buckets, F.pmod(F.hash("digest"), F.lit(self.buckets))).write.insertInto(self.table))
 
     def decide(self, digests: DataFrame) -> DataFrame:
         """(doc_id, keep_id, group_size, kept, digest) of every row of `digests`, which the index must hold.
