@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from costtrace.operators import costs, expense
+from costtrace.operators import costs, expense, rules
 from costtrace.plans import runs, stages
 from costtrace.sources import Tables
 from costtrace.sources.sinks import export_delimited, read_stage, write_table
@@ -170,3 +170,25 @@ def test_no_money_or_no_enrolments_give_no_costs(spark):
     assert unpaid.rows.count() == 1 and costs.each_share(unpaid.rows).count() == 0
     unspent = costs.spread(inputs.where("false"), spark.createDataFrame([(7, 2020, "100", "A01", 3.0)], money), RULES)
     assert unspent.rows.count() == 0 and costs.subcode_pools(unspent).first().residual == 3.0
+
+
+def test_shares_are_worked_out_from_narrow_rows(spark):
+    spent, _ = spread_by_hand(spark)
+    assert not any("subcode-costs" in f for f in spent.rows.inputFiles())
+    assert set(spent.weights.columns) == {*costs.ROW_KEYS, "wgt", "rule_weights"}
+
+
+def test_wide_columns_are_added_while_a_table_is_written(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="wide-"), "t")
+    rows = spark.createDataFrame([(1, 3), (1, 2), (2, 5)], "district_id long, x int")
+    write_table(rows, path, order=["x"], finish=lambda df: df.withColumn("twice", F.col("x") * 2))
+    write_table(read_stage(spark, path).where("district_id = 1"), path, clustered=True)
+    assert {tuple(r) for r in read_stage(spark, path).select("district_id", "x", "twice").collect()} == {(1, 3, 6), (1, 2, 4), (2, 5, 10)}
+
+
+def test_rules_are_evaluated_once_before_their_weights_are_repeated(spark):
+    # Made-up enrolments for the test.
+    rows = spark.createDataFrame([(1, 7, 1.0, 1), (2, None, 3.0, 2)], "enrolment_id long, student_id long, wgt double, grade_level int")
+    weights = rules.eligibility_weights(rows, RULES)
+    assert any("rule-weights" in f for f in weights.inputFiles())
+    assert {tuple(r) for r in weights.collect()} == {(1, "A01", 1.0), (1, "Q77", 1.0), (1, "D50", 1.0), (1, "G01", 1.0), (2, "G02", 1.0)}
