@@ -192,3 +192,12 @@ def test_rules_are_evaluated_once_before_their_weights_are_repeated(spark):
     weights = rules.eligibility_weights(rows, RULES)
     assert any("rule-weights" in f for f in weights.inputFiles())
     assert {tuple(r) for r in weights.collect()} == {(1, "A01", 1.0), (1, "Q77", 1.0), (1, "D50", 1.0), (1, "G01", 1.0), (2, "G02", 1.0)}
+
+
+def test_shares_of_pay_are_worked_out_while_costed_enrolments_are_written(spark, sf001):
+    t = Tables(spark, sf001)
+    pay = spark.createDataFrame([], "district_id long, school_year int, teacher_id long, pay_s_b decimal(18,2), "
+                                    "pay_b decimal(18,2), pay_s decimal(18,2)")
+    rows = stages.costed_enrolments(t, pay)
+    assert {"wgt_std_c", "wgt_attend", "a_wgtc", "a_wgta"}.isdisjoint(rows.columns)
+    assert {"wgt_std_c", "wgt_attend", "a_wgtc", "a_wgta"} <= set(stages.cost_columns(rows).columns)
