@@ -194,6 +194,29 @@ def test_rules_are_evaluated_once_before_their_weights_are_repeated(spark):
     assert {tuple(r) for r in weights.collect()} == {(1, "A01", 1.0), (1, "Q77", 1.0), (1, "D50", 1.0), (1, "G01", 1.0), (2, "G02", 1.0)}
 
 
+def test_enrolments_meet_their_students_year_in_one_join(spark, sf001):
+    t = Tables(spark, sf001)
+    plan = costs.rule_inputs(t.enrolment, t.student_services)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2  # services join the students' years, which join the enrolments
+
+
+SERVICES = "district_id long, school_year int, school_number string, student_id long, bus_eligible int, meal_count double"
+
+
+def test_services_count_at_their_own_school(spark, sf001):
+    # Made-up services for the test: one student has them at two schools, and one copy is repeated.
+    rows = Tables(spark, sf001).enrolment.where("student_id IS NOT NULL AND grade_level > 0").limit(1)
+    one = rows.first()
+    enrol = spark.createDataFrame([one, one, one], rows.schema).withColumns({
+        "enrolment_id": F.monotonically_increasing_id(), "school_number": F.lit("100")}).unionByName(
+        spark.createDataFrame([one], rows.schema).withColumns({"enrolment_id": F.lit(-1).cast("long"), "school_number": F.lit("300")}))
+    key = (one.district_id, one.school_year)
+    services = spark.createDataFrame([(*key, "100", one.student_id, 1, 5.0), (*key, "100", one.student_id, 1, 5.0),
+                                      (*key, "200", one.student_id, 0, 9.0)], SERVICES)
+    got = sorted((r.school_number, r.bus_eligible, r.meal_count) for r in costs.rule_inputs(enrol, services).collect())
+    assert got == [("100", 1, 5.0)] * 3 + [("300", None, None)]
+
+
 def test_shares_of_pay_are_worked_out_while_costed_enrolments_are_written(spark, sf001):
     t = Tables(spark, sf001)
     pay = spark.createDataFrame([], "district_id long, school_year int, teacher_id long, pay_s_b decimal(18,2), "
