@@ -145,7 +145,7 @@ def subject_teaching_costs(spark: SparkSession, root: str) -> DataFrame:
     """What teaching each subject costs, from the class stage's spread of teacher pay."""
     t = Tables(spark, root)
     costed = read_stage(spark, _class_stage(spark, root)["costed_enrolments"])
-    return classes.subject_teaching_costs(costed, t.enrolment, expense.crosswalk(t.locations))
+    return classes.subject_teaching_costs(costed, None, expense.crosswalk(t.locations))
 
 
 def spending_matrix_build(spark: SparkSession, root: str) -> DataFrame:
