@@ -224,3 +224,11 @@ def test_shares_of_pay_are_worked_out_while_costed_enrolments_are_written(spark,
     rows = stages.costed_enrolments(t, pay)
     assert {"wgt_std_c", "wgt_attend", "a_wgtc", "a_wgta"}.isdisjoint(rows.columns)
     assert {"wgt_std_c", "wgt_attend", "a_wgtc", "a_wgta"} <= set(stages.cost_columns(rows).columns)
+
+
+def test_shares_of_met_rules_are_those_of_the_whole_rows(spark):
+    spent, _ = spread_by_hand(spark)
+    met = {tuple(r) for r in spent.each.collect()}
+    assert met == {tuple(r) for r in costs.each_share(spent.rows).collect()} and len(met) == 11
+    plan = spent.each._jdf.queryExecution().optimizedPlan().toString()
+    assert "zip_with" not in plan and "lambdafunction" not in plan  # only rules that are met are multiplied
