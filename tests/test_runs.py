@@ -232,3 +232,11 @@ def test_shares_of_met_rules_are_those_of_the_whole_rows(spark):
     assert met == {tuple(r) for r in costs.each_share(spent.rows).collect()} and len(met) == 11
     plan = spent.each._jdf.queryExecution().optimizedPlan().toString()
     assert "zip_with" not in plan and "lambdafunction" not in plan  # only rules that are met are multiplied
+
+
+def test_totals_are_added_after_their_parts_are_stored(spark):
+    spent, catalogue = spread_by_hand(spark)
+    pay = spark.createDataFrame([(1, 100.0)], "enrolment_id long, teacher_pay double")
+    totals = costs.cost_totals(spent.rows, spent.subcodes, catalogue, pay)
+    stored = {os.path.dirname(f) for f in totals.inputFiles() if "row-totals" in f}
+    assert {"total_expense_c", "all_nocd", "all_cd"}.isdisjoint(spark.read.parquet(*stored).columns)
