@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from costtrace.operators import costs, expense, rules
 from costtrace.plans import runs, stages
+from costtrace.session import joins_in_place
 from costtrace.sources import Tables
 from costtrace.sources.sinks import export_delimited, read_stage, write_table
 
@@ -240,3 +241,23 @@ def test_totals_are_added_after_their_parts_are_stored(spark):
     totals = costs.cost_totals(spent.rows, spent.subcodes, catalogue, pay)
     stored = {os.path.dirname(f) for f in totals.inputFiles() if "row-totals" in f}
     assert {"total_expense_c", "all_nocd", "all_cd"}.isdisjoint(spark.read.parquet(*stored).columns)
+
+
+def moves(df):
+    """How often Spark moves the rows of the first table that ``df`` reads, with no side small enough to be sent to all."""
+    spark, setting = df.sparkSession, "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        with joins_in_place(spark):
+            plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    return plan[:plan.index("Scan")].count("Exchange")
+
+
+def test_enrolments_are_moved_once_to_be_costed(spark, sf001):
+    t = Tables(spark, sf001)
+    pay = t.registry.select("district_id", "school_year", F.col("person_id").alias("teacher_id"),
+                            *[F.lit(1).cast("decimal(18,2)").alias(c) for c in ("pay_s", "pay_b", "pay_s_b")])
+    assert moves(stages.costed_enrolments(t, pay)) == 1
