@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from costtrace.operators import costs, expense, rules
 from costtrace.plans import runs, stages
+from costtrace.plans.payroll import flagged_of
 from costtrace.session import joins_in_place
 from costtrace.sources import Tables
 from costtrace.sources.sinks import export_delimited, read_stage, write_table
@@ -261,3 +262,10 @@ def test_enrolments_are_moved_once_to_be_costed(spark, sf001):
     pay = t.registry.select("district_id", "school_year", F.col("person_id").alias("teacher_id"),
                             *[F.lit(1).cast("decimal(18,2)").alias(c) for c in ("pay_s", "pay_b", "pay_s_b")])
     assert moves(stages.costed_enrolments(t, pay)) == 1
+
+
+def test_categorised_rows_of_a_district_and_year_lie_together(spark, sf001):
+    t = Tables(spark, sf001)
+    rows = stages.expense_stage(t, flagged_of(t)).categorised
+    places = rows.select("district_id", "fiscal_year", F.spark_partition_id().alias("place")).distinct().collect()
+    assert len(places) == len({(r.district_id, r.fiscal_year) for r in places})
